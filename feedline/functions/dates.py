@@ -20,7 +20,7 @@ def parse_date_key(key: Column | str) -> Column:
     """``yyyymmdd`` text to a date; null unless exactly eight ASCII digits
     forming a real Gregorian date. Nothing is trimmed or repaired."""
     key = _col(key)
-    return F.when(key.rlike("^[0-9]{8}$"), F.try_to_date(key, F.lit("yyyyMMdd")))
+    return F.when(key.rlike("^[0-9]{8}$"), F.try_to_date(key, "yyyyMMdd"))
 
 
 def base_name(path: Column | str) -> Column:

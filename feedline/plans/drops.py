@@ -345,3 +345,29 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = drops.parse_uploads(current.select("file_id", "content"), contract)
     records = drops.explode_records(parsed, keep=["file_id"])
     return quarantine(records, contract)
+
+
+def missing_drop_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dates, between the first and last dated root drop of any bucket,
+    on which a raw bucket publishes nothing, and why: only a hidden ``_<K>``
+    file, only unusable drops, or no file at all."""
+    contract = load_contract(spark, tables_dir)
+    uploads = _uploads(spark, tables_dir)
+    dated = drops.root_drops(uploads.select("bucket", "object_key"))
+    span = dated.agg(F.min(PARTITION_COLUMN).alias("a"), F.max(PARTITION_COLUMN).alias("b"))
+    start, end = span.select("a").scalar(), span.select("b").scalar()
+    buckets = uploads.select("bucket").distinct()
+    calendar = buckets.select("bucket", F.explode(F.sequence(start, end)).alias(PARTITION_COLUMN))
+    published = drops.current_drops(uploads.select(*drops.UPLOAD_COLUMNS), contract).select("bucket", PARTITION_COLUMN)
+    hidden_key = F.regexp_extract("object_key", r"^_([0-9]{8})\.csv$", 1)
+    hidden = (
+        uploads.select("bucket", F.when(hidden_key != "", parse_date_key(hidden_key)).alias(PARTITION_COLUMN))
+        .where(F.col(PARTITION_COLUMN).isNotNull())
+        .distinct()
+        .withColumn("_hidden", F.lit(True))
+    )
+    named = dated.select("bucket", PARTITION_COLUMN).distinct().withColumn("_named", F.lit(True))
+    gaps = calendar.join(published, ["bucket", PARTITION_COLUMN], "left_anti")
+    gaps = gaps.join(hidden, ["bucket", PARTITION_COLUMN], "left").join(named, ["bucket", PARTITION_COLUMN], "left")
+    reason = F.when(F.col("_hidden"), "hidden_only").when(F.col("_named"), "unusable").otherwise("no_file")
+    return gaps.select("bucket", PARTITION_COLUMN, reason.alias("reason"))
