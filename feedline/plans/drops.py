@@ -249,6 +249,16 @@ def _numeric_fields(contract: T.StructType) -> list[T.StructField]:
     return [f for f in contract.fields if not isinstance(f.dataType, T.StringType)]
 
 
+def _bound_field(at: Column):
+    """A lambda taking a record's fields to the field bound at ``at``."""
+    return lambda fields: F.when(at > 0, csvtext.field_at(fields, at))
+
+
+def _bad_for(data_type: T.DataType):
+    """A lambda telling whether a field is bad for ``data_type``."""
+    return lambda value: csvtext.is_bad(value, data_type)
+
+
 def bad_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload and numeric contract column, bound by header name: the
     number of present fields that do not parse, and the smallest of them."""
@@ -258,9 +268,8 @@ def bad_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parsed.withColumn("_data", _data_fields(parsed))
     per_column = []
     for field in _numeric_fields(contract):
-        at = F.col(f"_at_{field.name}")
-        values = F.transform("_data", lambda f, at=at: F.when(at > 0, csvtext.field_at(f, at)))
-        bad = F.filter(values, lambda v, t=field.dataType: csvtext.is_bad(v, t))
+        values = F.transform("_data", _bound_field(F.col(f"_at_{field.name}")))
+        bad = F.filter(values, _bad_for(field.dataType))
         per_column.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),

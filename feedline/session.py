@@ -37,14 +37,17 @@ def build_session(master: str | None = None, app_name: str = "feedline", **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared working folder: the session's checkpoint directory."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared working folder: the session's checkpoint directory.
+
+    When the session names none, the library sets one inside the session's
+    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on
+    shared storage too.
+    """
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_feedline_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
