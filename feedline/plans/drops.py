@@ -25,7 +25,7 @@ from feedline.sources.tables import read_table
 
 
 def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_files")
+    return drops.read_uploads(spark, tables_dir)
 
 
 def _data_fields(parsed: DataFrame) -> Column:

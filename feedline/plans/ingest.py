@@ -127,7 +127,7 @@ def ingest_daily(
     """Run the daily job and return the published table as it now stands.
     Without a bucket and key it runs the first bucket's latest drop."""
     contract = load_contract(spark, tables_dir)
-    uploads = read_table(spark, tables_dir, "feed_files")
+    uploads = drops.read_uploads(spark, tables_dir)
     if bucket is None and date_key is None:
         bucket, date_key = default_daily_target(uploads, contract)
     table_root = table_root or f"{job_dir(spark, 'published')}/{bucket}"
@@ -155,10 +155,31 @@ def ingest_backfill(
     from feedline.plans.drops import missing_drop_dates
 
     contract = load_contract(spark, tables_dir)
-    uploads = read_table(spark, tables_dir, "feed_files")
+    uploads = drops.read_uploads(spark, tables_dir)
     table_root = table_root or job_dir(spark, "backfill")
     rows = backfill_rows(uploads, contract, processed_at or run_time_text())
     version = replace_table(rows, f"{table_root}/published", partition_by=["bucket", PARTITION_COLUMN])
     missing_drop_dates(spark, tables_dir).write.mode("error").parquet(f"{version}/_skipped")
     schema = T.StructType([T.StructField("bucket", T.StringType())] + published_schema(contract).fields)
     return read_published(spark, f"{table_root}/published", schema)
+
+
+def ingest_daily_files(
+    spark: SparkSession,
+    raw_root: str,
+    date_key: str | None,
+    contract: T.StructType,
+    table_root: str,
+    processed_at: str | None = None,
+    bind: str = "name",
+) -> str:
+    """The daily job over real files: validate the key, find the date's file
+    under ``raw_root``, read it against the contract, stamp it and replace the
+    table at ``table_root``; zero rows are refused. Returns the new version."""
+    from feedline.operators.conform import stamp
+    from feedline.sources.files import find_dated_file, read_csv
+
+    day = validate_date_key(date_key)
+    path = find_dated_file(spark, raw_root, date_key)
+    rows = stamp(read_csv(spark, path, contract, bind=bind), day, processed_at or run_time_text())
+    return replace_table(rows, table_root, partition_by=[PARTITION_COLUMN], schema=published_schema(contract))

@@ -26,10 +26,19 @@ from pyspark.sql import types as T
 from feedline.contract import PARTITION_COLUMN, PROCESSED_COLUMN
 from feedline.functions import csvtext
 from feedline.functions.dates import drop_date_of
+from feedline.operators.partitioning import spread
+from feedline.sources.tables import read_table
 
 UPLOAD_COLUMNS = ["file_id", "bucket", "object_key", "uploaded_at", "size_bytes", "content"]
 
 
+def read_uploads(spark, tables_dir: str) -> DataFrame:
+    """The landing log (``feed_files``), spread over the cluster when it
+    arrives in fewer partitions than there are cores: each row is a whole
+    file, and parsing is the heavy part of every job that reads it."""
+    return spread(read_table(spark, tables_dir, "feed_files"))
+
+
 def parse_uploads(uploads: DataFrame, contract: T.StructType | None = None) -> DataFrame:
     """Add file-level parse columns to each upload.
 
@@ -39,8 +48,11 @@ def parse_uploads(uploads: DataFrame, contract: T.StructType | None = None) -> D
     surrounding spaces) and, with a contract, ``_at_<column>``: the 1-based
     header position bound to each contract column, 0 when absent.
     """
-    records = csvtext.split_records("content")
-    parsed = uploads.withColumn("records", records)
+    # The records come out of a one-row generator so that they are computed
+    # once per file: Catalyst substitutes projected expressions into later
+    # filters, which would otherwise rerun the regular expression over the
+    # whole file once for each reference.
+    parsed = uploads.select("*", F.explode(F.array(csvtext.split_records("content"))).alias("records"))
     header = F.when(F.size("records") > 0, csvtext.split_fields(F.col("records")[0])).otherwise(
         F.array().cast("array<string>")
     )
@@ -77,12 +89,15 @@ def explode_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFra
     bound = [c for c in parsed.columns if c.startswith("_at_")]
     carried = keep + [c for c in bound if c not in keep] + ["header"]
     data = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))
-    rows = parsed.select(*carried, F.posexplode(data).alias("_pos", "raw"))
+    # Each record is split into fields inside the generator, so ``fields`` is
+    # a column of the generated rows and filters on it never repeat the split.
+    split = F.transform(data, lambda r: F.struct(r.alias("raw"), csvtext.split_fields(r).alias("fields")))
+    rows = parsed.select(*carried, F.posexplode(split).alias("_pos", "_rec"))
     return rows.select(
         *carried,
         (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        "raw",
-        csvtext.split_fields("raw").alias("fields"),
+        F.col("_rec.raw").alias("raw"),
+        F.col("_rec.fields").alias("fields"),
     ).withColumn("n_fields", F.size("fields"))
 
 
@@ -144,8 +159,17 @@ def published_rows(
     """Rows of the given uploads bound by name and stamped: the contract
     columns, ``partition_date`` (must be a column of ``uploads``) and
     ``processed_at``; ``keep`` names columns to put first."""
+    return stamped_rows(parse_uploads(uploads, contract), contract, processed_at, keep)
+
+
+def stamped_rows(
+    parsed: DataFrame,
+    contract: T.StructType,
+    processed_at: str | Column,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """:func:`published_rows` for uploads already parsed with the contract."""
     keep = list(keep or [])
-    parsed = parse_uploads(uploads, contract)
     records = explode_records(parsed, keep=keep + [PARTITION_COLUMN])
     stamp = processed_at if isinstance(processed_at, Column) else F.lit(processed_at)
     return records.select(

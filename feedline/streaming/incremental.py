@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedline.contract import PARTITION_COLUMN, published_schema
+from feedline.operators.partitioning import spread
 from feedline.session import run_time_text
 from feedline.sources import drops
 from feedline.streaming.sinks import batch_done, mark_batch, overwrite_partitions
@@ -48,13 +49,21 @@ def _publish_batch(contract: T.StructType, target: str):
         if batch_done(spark, target, batch_id):
             return
         processed_at = run_time_text()
-        current = drops.current_drops(batch.select(*drops.UPLOAD_COLUMNS), contract)
-        rows = drops.published_rows(current, contract, processed_at, keep=["bucket", "file_id"])
-        overwrite_partitions(rows, f"{target}/rows", ["bucket", PARTITION_COLUMN])
-        counts = drops.parse_uploads(current.select("file_id", "bucket", PARTITION_COLUMN, "content")).select(
-            "bucket", PARTITION_COLUMN, "file_id", F.col("n_records").cast("bigint").alias("record_count")
-        )
-        overwrite_partitions(counts, f"{target}/counts", ["bucket", PARTITION_COLUMN])
+        # A micro-batch is bounded by the trigger's file limit; keeping it
+        # and its parsed drops in memory lets both writes share one parse.
+        arrived = spread(batch.select(*drops.UPLOAD_COLUMNS)).persist()
+        current = drops.current_drops(arrived, contract)
+        parsed = drops.parse_uploads(current, contract).persist()
+        try:
+            rows = drops.stamped_rows(parsed, contract, processed_at, keep=["bucket", "file_id"])
+            overwrite_partitions(rows, f"{target}/rows", ["bucket", PARTITION_COLUMN])
+            counts = parsed.select(
+                "bucket", PARTITION_COLUMN, "file_id", F.col("n_records").cast("bigint").alias("record_count")
+            )
+            overwrite_partitions(counts, f"{target}/counts", ["bucket", PARTITION_COLUMN])
+        finally:
+            parsed.unpersist()
+            arrived.unpersist()
         mark_batch(spark, target, batch_id)
 
     return publish
