@@ -35,9 +35,24 @@ def date_key_from_name(name: Column | str) -> Column:
     return F.when(key != "", key)
 
 
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone:
+    whole days since the epoch, counted in microseconds."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def utc_date_key(ts: Column | str) -> Column:
-    """The UTC date of a timestamp as ``yyyymmdd`` (session time zone UTC)."""
-    return F.date_format(_col(ts), "yyyyMMdd")
+    """The UTC date of an instant as ``yyyymmdd``."""
+    return F.date_format(utc_date(ts), "yyyyMMdd")
+
+
+def utc_day_start_micros(day: Column | str) -> Column:
+    """Microseconds since the epoch at 00:00 UTC of a date."""
+    return F.unix_date(_col(day)).cast("long") * F.lit(MICROS_PER_DAY)
 
 
 def drop_key_of(object_key: Column | str) -> Column:

@@ -15,10 +15,14 @@ from pyspark.sql import types as T
 from feedline.contract import PARTITION_COLUMN, load_contract
 from feedline.functions import csvtext
 from feedline.functions.dates import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
     base_name,
     date_key_from_name,
     drop_date_of,
     parse_date_key,
+    utc_date,
+    utc_day_start_micros,
 )
 from feedline.sources import drops
 from feedline.sources.tables import read_table
@@ -140,7 +144,7 @@ def date_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_id",
         "name",
         "date_key",
-        F.when(defaulted, F.to_date("uploaded_at")).otherwise(parse_date_key("date_key")).alias(PARTITION_COLUMN),
+        F.when(defaulted, utc_date("uploaded_at")).otherwise(parse_date_key("date_key")).alias(PARTITION_COLUMN),
         defaulted.alias("defaulted"),
     )
 
@@ -200,15 +204,15 @@ def late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root drops that landed after 06:00 UTC on the day after their date,
     when the daily run meant to take them has gone."""
     uploads = drops.root_drops(_uploads(spark, tables_dir).select("file_id", "bucket", "object_key", "uploaded_at"))
-    deadline = F.to_timestamp(F.date_add(PARTITION_COLUMN, 1)) + F.expr("INTERVAL 6 HOURS")
-    late_micros = F.unix_micros("uploaded_at") - F.unix_micros(deadline)
-    return uploads.where(F.col("uploaded_at") > deadline).select(
+    deadline = utc_day_start_micros(PARTITION_COLUMN) + F.lit(MICROS_PER_DAY + 6 * MICROS_PER_HOUR)
+    late_micros = F.unix_micros("uploaded_at") - deadline
+    return uploads.where(late_micros > 0).select(
         "file_id",
         "bucket",
         "object_key",
         PARTITION_COLUMN,
         "uploaded_at",
-        (late_micros / F.lit(3_600_000_000.0)).alias("hours_late"),
+        (late_micros / F.lit(float(MICROS_PER_HOUR))).alias("hours_late"),
     )
 
 

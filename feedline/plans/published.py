@@ -254,8 +254,10 @@ def reprocessed_dates(spark: SparkSession, tables_dir: str, min_lag_hours: float
         F.count(F.lit(1)).alias("runs"),
         F.max(F.struct("_at", PROCESSED_COLUMN)).alias("_latest"),
     )
+    # Wall-clock arithmetic on local date-times without zone: no time zone
+    # (and no daylight saving shift) enters the difference.
     start = F.col(PARTITION_COLUMN).cast("timestamp_ntz")
-    lag_micros = F.unix_micros(F.col("_latest._at").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    lag_micros = F.timestamp_diff("MICROSECOND", start, F.col("_latest._at"))
     out = runs.select(
         PARTITION_COLUMN,
         F.col(f"_latest.{PROCESSED_COLUMN}").alias(PROCESSED_COLUMN),
