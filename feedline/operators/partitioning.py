@@ -13,7 +13,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions than the default parallelism, rows are dealt round-robin; a
     large input, which already has many partitions, is left as it is.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)

@@ -108,3 +108,71 @@ def read_counts(spark: SparkSession, target: str) -> DataFrame:
         .parquet(f"{target}/counts")
         .select("bucket", PARTITION_COLUMN, "file_id", "record_count")
     )
+
+
+# Real files landing in a folder ------------------------------------------
+
+def file_stream(spark: SparkSession, raw_root: str, pattern: str = "sns_advertisement_*.csv", files_per_batch: int = 100) -> DataFrame:
+    """New files under ``raw_root`` matching ``pattern``: their path and
+    modification time only (the file source prunes the unread content)."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(schema)
+        .option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(raw_root)
+        .select("path", "modificationTime")
+    )
+
+
+def _publish_files(contract: T.StructType, target: str):
+    from feedline.functions.dates import base_name, date_key_from_name, parse_date_key
+    from feedline.sources.files import read_csv
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_done(spark, target, batch_id):
+            return
+        dated = batch.select(
+            "path", "modificationTime", parse_date_key(date_key_from_name(base_name("path"))).alias(PARTITION_COLUMN)
+        ).where(F.col(PARTITION_COLUMN).isNotNull())
+        # The newest file of each date in the batch; the file list is metadata.
+        latest = dated.groupBy(PARTITION_COLUMN).agg(F.max_by("path", "modificationTime").alias("path")).collect()
+        if latest:
+            processed_at = run_time_text()
+            day_of = {row.path: row[PARTITION_COLUMN] for row in latest}
+            # Files sit directly in the raw folder, so a name identifies one;
+            # names avoid differences in how a path's scheme is spelled.
+            rows = read_csv(spark, list(day_of), contract, source_column="_path").withColumn("_name", base_name("_path"))
+            days = spark.createDataFrame(
+                [(p.rsplit("/", 1)[-1], d) for p, d in day_of.items()], f"_name string, {PARTITION_COLUMN} date"
+            )
+            stamped = rows.join(F.broadcast(days), "_name").select(
+                *contract.names, PARTITION_COLUMN, F.lit(processed_at).alias("processed_at")
+            )
+            overwrite_partitions(stamped, f"{target}/rows", [PARTITION_COLUMN])
+        mark_batch(spark, target, batch_id)
+
+    return publish
+
+
+def start_file_ingest(
+    files: DataFrame,
+    contract: T.StructType,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Ingest daily files as they land, each under the date in its name,
+    replacing only that date. A file rewritten at the same path is not seen
+    again by the file source; corrections go through the batch job."""
+    writer = files.writeStream.foreachBatch(_publish_files(contract, target)).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_file_ingest(spark: SparkSession, target: str, contract: T.StructType) -> DataFrame:
+    schema = published_schema(contract)
+    return spark.read.schema(schema).option("basePath", f"{target}/rows").parquet(f"{target}/rows").select(*schema.names)
