@@ -178,3 +178,17 @@ def test_replay_job_runs_sequentially(spark, case, cutoff):
     result = job.collect()
     assert len({r.processed_at for r in result if r.output_bucket == result[0].output_bucket}) <= 1
     assert_same(rows_of(job.drop("processed_at")), expected)
+
+
+def test_run_outcomes_by_trigger(spark, case):
+    folder, uploads = case
+    rows = duckdb.sql(f"SELECT trigger, requested_at, ver_date, input_bucket FROM '{folder}/job_runs.parquet'").fetchall()
+    runs_n, published = Counter(), {}
+    for trigger, at, key, bucket in rows:
+        error, upload = M.judge_run(uploads, bucket, key, at)
+        outcome = error or "ok"
+        runs_n[(trigger, outcome)] += 1
+        if error is None:
+            published[(trigger, outcome)] = published.get((trigger, outcome), 0) + len(upload.data)
+    expected = Counter((t, o, n, published.get((t, o))) for (t, o), n in runs_n.items())
+    assert_same(rows_of(runs.run_outcomes_by_trigger(spark, folder)), expected)
