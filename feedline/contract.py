@@ -60,13 +60,15 @@ def contract_rows(contract_fields: DataFrame) -> DataFrame:
 
 def load_contract(spark: SparkSession, tables_dir: str, name: str = "video_ads") -> T.StructType:
     """Load contract ``name`` from the ``contract_fields`` table as a StructType."""
-    rows = (
-        contract_rows(read_table(spark, tables_dir, "contract_fields"))
+    # A contract is a handful of rows: gather them and drop repeated
+    # positions (copies) here rather than with a shuffle.
+    found = (
+        read_table(spark, tables_dir, "contract_fields")
         .where(F.col("contract_name") == name)
         .select("position", "field_name", "spark_type", "nullable")
-        .orderBy("position")
         .collect()
     )
+    rows = sorted({row.position: row for row in found}.values(), key=lambda row: row.position)
     if not rows:
         raise ValueError(f"no contract named {name!r}")
     fields = []

@@ -25,7 +25,6 @@ from feedline.functions.dates import (
     utc_day_start_micros,
 )
 from feedline.sources import drops
-from feedline.sources.tables import read_table
 
 
 def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

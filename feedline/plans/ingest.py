@@ -21,7 +21,6 @@ from feedline.plans.runs import DUPLICATE_HEADER, HIDDEN_INPUT, KEY_INVALID, KEY
 from feedline.session import job_dir, run_time_text
 from feedline.sinks.tables import read_published, replace_table
 from feedline.sources import drops
-from feedline.sources.tables import read_table
 
 
 class IngestError(RuntimeError):

@@ -9,7 +9,6 @@ import duckdb
 import pytest
 
 from feedline.plans import drops, exports, ingest, runs
-from tests import csv_oracle as O
 from tests import feed_model as M
 from tests.compare import assert_same, rows_of
 from tests.conftest import data
