@@ -8,10 +8,13 @@ Python workers) and scales with the number of files, each one row.
 Rules:
 
 * a leading byte order mark is dropped;
-* records end at LF or CRLF; empty lines are skipped; a quoted section may
-  hold commas, quotes (doubled) and line breaks;
-* a field that is wholly quoted loses its quotes and ``""`` becomes ``"``;
-  any other field is taken verbatim, spaces and the word ``NULL`` included;
+* records end at LF or CRLF; empty lines are skipped;
+* a field that starts with a quote is quoted: it may hold commas, line
+  breaks and doubled quotes (``""`` is one quote); text after its closing
+  quote is kept as it is, and a quote that is never closed runs to the end
+  of the file;
+* a quote inside an unquoted field is an ordinary character; unquoted fields
+  are taken verbatim, spaces and the word ``NULL`` included;
 * an empty field is null;
 * a bigint is an optional sign and ASCII digits within 64 bits;
 * a double is decimal or exponent form, or NaN, Inf, Infinity, optionally
@@ -27,11 +30,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One record: quoted sections (which may span lines) and runs of other text up
-# to the line end. Possessive quantifiers keep the matcher from backtracking.
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)++'
+# One field: quoted (doubled quotes inside, then any text up to the next comma
+# or line end, or an unclosed quote running to the end), or unquoted.
+# Possessive quantifiers never backtrack, and each repetition consumes a whole
+# run of characters, so long fields cannot exhaust the matcher's stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\r\n]*+|\z)|[^,\r\n]*+)'
+# One record: fields separated by commas, starting with something other than
+# a line break (so empty lines are skipped).
+RECORD_PATTERN = r"(?=[^\r\n])" + _FIELD + r"(?:," + _FIELD + r")*+"
 # One field, preceded by a comma (a comma is put in front of every record).
-FIELD_PATTERN = r',((?:"[^"]*+")++|[^,]*+)'
+FIELD_PATTERN = r"," + "(" + _FIELD + ")"
+# A quoted field: the quoted text and whatever follows the closing quote.
+QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 LONG_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = (
     r"^\s*[+-]?(?:(?i:nan|inf|infinity)|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
@@ -52,10 +62,12 @@ def split_records(text: Column | str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove the quotes of a wholly quoted field and undouble inner quotes."""
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of a field as written: a quoted field loses its quotes, its
+    doubled quotes become single ones and text after the closing quote is
+    appended; an unquoted field is returned as it is."""
+    inner = F.regexp_extract(field, QUOTED_PATTERN, 1)
+    rest = F.regexp_extract(field, QUOTED_PATTERN, 2)
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def split_raw_fields(record: Column | str) -> Column:

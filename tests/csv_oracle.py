@@ -12,48 +12,44 @@ _DOUBLE = re.compile(r"\s*[+-]?(?:(?i:nan|inf|infinity)|(?:[0-9]+(?:\.[0-9]*)?|\
 
 
 def records(text: str) -> list[tuple[str, list[str]]]:
-    """(source text, field values) per record; empty lines skipped."""
-    if text.startswith("﻿"):
+    """(source text, field values) per record; empty lines skipped.
+
+    A quote opens a quoted field only at the start of a field; inside it a
+    doubled quote is one quote; after the closing quote the rest of the field
+    is taken literally; an unclosed quote runs to the end of the text."""
+    if text.startswith("\ufeff"):
         text = text[1:]
     out = []
     i, n = 0, len(text)
     while i < n:
+        if text[i] in "\r\n":
+            i += 1
+            continue
         start = i
-        fields, field, in_quotes = [], [], False
-        while i < n:
-            ch = text[i]
-            if in_quotes:
-                if ch == '"':
-                    if i + 1 < n and text[i + 1] == '"':
-                        field.append('"')
-                        i += 2
-                        continue
-                    in_quotes = False
-                else:
-                    field.append(ch)
+        fields = []
+        while True:
+            field = []
+            if i < n and text[i] == '"':
                 i += 1
-                continue
-            if ch == '"':
-                in_quotes = True
+                while i < n:
+                    if text[i] == '"':
+                        if i + 1 < n and text[i + 1] == '"':
+                            field.append('"')
+                            i += 2
+                            continue
+                        i += 1
+                        break
+                    field.append(text[i])
+                    i += 1
+            while i < n and text[i] not in ",\r\n":
+                field.append(text[i])
                 i += 1
-                continue
-            if ch == ",":
-                fields.append("".join(field))
-                field = []
+            fields.append("".join(field))
+            if i < n and text[i] == ",":
                 i += 1
                 continue
-            if ch in "\r\n":
-                break
-            field.append(ch)
-            i += 1
-        raw = text[start:i]
-        fields.append("".join(field))
-        if i < n and text[i] == "\r" and i + 1 < n and text[i + 1] == "\n":
-            i += 2
-        elif i < n:
-            i += 1
-        if raw != "":
-            out.append((raw, fields))
+            break
+        out.append((text[start:i], fields))
     return out
 
 

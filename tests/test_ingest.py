@@ -209,3 +209,31 @@ def test_failed_write_keeps_previous_version(spark, scratch):
     with pytest.raises(EmptyInputError):
         replace_table(good.where("x > 5"), root, ["partition_date"])
     assert current_version(spark, root) == before
+
+
+# Made-up malformed quoting, and very long fields.
+ODD_TEXT = [
+    'ab"c,d\ne,f\n',
+    '"abc"def,g\n',
+    'a,"open\nrest,of\nfile',
+    'x,"a""b""c"d"e,f\n',
+    '"' + "y" * 50000 + '",z\n',
+    "q" * 100000 + "," + '"' * 3001 + "\n",
+    "\n\n\n",
+    ",,,\n,\n",
+]
+
+
+@pytest.mark.parametrize("text", ODD_TEXT)
+def test_tokenizer_agrees_with_reference_reading(spark, text):
+    from pyspark.sql import functions as F
+
+    from feedline.functions import csvtext
+    from tests import csv_oracle
+
+    df = spark.createDataFrame([(text,)], "content string")
+    got = df.select(F.posexplode(csvtext.split_records("content")).alias("i", "raw")).select(
+        "i", "raw", csvtext.split_fields("raw").alias("f")
+    )
+    rows = [(r.raw, list(r.f)) for r in got.orderBy("i").collect()]
+    assert rows == [(raw, list(fields)) for raw, fields in csv_oracle.records(text)]
