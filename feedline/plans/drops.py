@@ -365,21 +365,26 @@ def missing_drop_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     file, only unusable drops, or no file at all."""
     contract = load_contract(spark, tables_dir)
     uploads = _uploads(spark, tables_dir)
-    dated = drops.root_drops(uploads.select("bucket", "object_key"))
-    span = dated.agg(F.min(PARTITION_COLUMN).alias("a"), F.max(PARTITION_COLUMN).alias("b"))
-    start, end = span.select("a").scalar(), span.select("b").scalar()
-    buckets = uploads.select("bucket").distinct()
-    calendar = buckets.select("bucket", F.explode(F.sequence(start, end)).alias(PARTITION_COLUMN))
+    names = uploads.select("bucket", "object_key")
+    span = (
+        drops.root_drops(names)
+        .agg(F.struct(F.min(PARTITION_COLUMN).alias("first"), F.max(PARTITION_COLUMN).alias("last")))
+        .scalar()
+    )
+    # Every bucket with every date of the span; both are small dimensions.
+    calendar = names.select("bucket").distinct().select(
+        "bucket", F.explode(F.sequence(span["first"], span["last"])).alias(PARTITION_COLUMN)
+    )
     published = drops.current_drops(uploads.select(*drops.UPLOAD_COLUMNS), contract).select("bucket", PARTITION_COLUMN)
+    # What each bucket holds for a date, in one aggregation over names.
     hidden_key = F.regexp_extract("object_key", r"^_([0-9]{8})\.csv$", 1)
-    hidden = (
-        uploads.select("bucket", F.when(hidden_key != "", parse_date_key(hidden_key)).alias(PARTITION_COLUMN))
+    hidden_day = F.when(hidden_key != "", parse_date_key(hidden_key))
+    kinds = (
+        names.select("bucket", F.coalesce(drop_date_of("object_key"), hidden_day).alias(PARTITION_COLUMN), hidden_day.isNotNull().alias("_hidden"))
         .where(F.col(PARTITION_COLUMN).isNotNull())
-        .distinct()
-        .withColumn("_hidden", F.lit(True))
+        .groupBy("bucket", PARTITION_COLUMN)
+        .agg(F.max("_hidden").alias("_hidden"), F.max(~F.col("_hidden")).alias("_named"))
     )
-    named = dated.select("bucket", PARTITION_COLUMN).distinct().withColumn("_named", F.lit(True))
-    gaps = calendar.join(published, ["bucket", PARTITION_COLUMN], "left_anti")
-    gaps = gaps.join(hidden, ["bucket", PARTITION_COLUMN], "left").join(named, ["bucket", PARTITION_COLUMN], "left")
+    gaps = calendar.join(published, ["bucket", PARTITION_COLUMN], "left_anti").join(kinds, ["bucket", PARTITION_COLUMN], "left")
     reason = F.when(F.col("_hidden"), "hidden_only").when(F.col("_named"), "unusable").otherwise("no_file")
     return gaps.select("bucket", PARTITION_COLUMN, reason.alias("reason"))
