@@ -20,7 +20,7 @@ always follow the source columns.
 Two forms share these rules: :func:`apply_changeset` checks one changeset on
 the driver's ``StructType`` before a table is rewritten, and
 :func:`fold_changes` is the same step as a Spark higher-order expression, so
-whole tables of requested changes are judged by Spark itself.
+whole tables of requested changes are assessed by Spark itself.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Schema change requests (``schema_changes``) against the declared
 contracts (``contract_fields``), and evolving the published table.
 
-Changesets are judged by Spark: the changes of each changeset are gathered
+Changesets are checked by Spark: the changes of each changeset are gathered
 in ``change_id`` order (a changeset is one request, a few changes) and folded
 with :func:`feedline.operators.evolve.fold_changes`. The history of versions
 is a fold over all changesets in request order; it is inherently sequential,
@@ -31,7 +31,7 @@ def _changesets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _assessed(spark: SparkSession, tables_dir: str) -> DataFrame:
     contract = load_contract(spark, tables_dir)
     sets = _changesets(spark, tables_dir)
     return sets.withColumn("_result", fold_changes(contract_array(contract), F.col("changes")))
@@ -39,8 +39,8 @@ def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_changesets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each requested changeset accepted, or rejected with its first reason."""
-    judged = _judged(spark, tables_dir)
-    return judged.select(
+    assessed = _assessed(spark, tables_dir)
+    return assessed.select(
         "changeset_id",
         F.size("changes").cast("int").alias("changes"),
         F.col("_result.reason").isNull().alias("accepted"),
@@ -61,13 +61,13 @@ def _explode_contract(df: DataFrame, cols: str, keep: list[str]) -> DataFrame:
 
 def evolve_changeset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contract each accepted changeset makes from the current one."""
-    judged = _judged(spark, tables_dir).where(F.col("_result.reason").isNull())
-    return _explode_contract(judged, "_result.cols", ["changeset_id"])
+    assessed = _assessed(spark, tables_dir).where(F.col("_result.reason").isNull())
+    return _explode_contract(assessed, "_result.cols", ["changeset_id"])
 
 
 def changeset_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contract version, applying accepted changesets one after
-    another in request order, each judged against the version before it."""
+    another in request order, each assessed against the version before it."""
     contract = load_contract(spark, tables_dir)
     sets = _changesets(spark, tables_dir)
     ordered = sets.agg(F.array_sort(F.collect_list(F.struct("requested_at", "changeset_id", "changes"))).alias("sets"))

@@ -90,7 +90,7 @@ def current_drops(uploads: list[Upload]) -> dict:
     return best
 
 
-def judge_run(uploads: list[Upload], bucket: str, key, at):
+def assess_run(uploads: list[Upload], bucket: str, key, at):
     """(error, upload) for a daily run of ``bucket``/``key`` seeing uploads up to ``at``."""
     if key is None or key == "":
         return "VER_DATE argument is required", None

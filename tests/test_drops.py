@@ -150,7 +150,7 @@ def test_validate_run_requests(spark, case):
     folder, uploads = case
     expected = Counter()
     for run_id, at, key, bucket, _ in _runs(folder):
-        error, upload = M.judge_run(uploads, bucket, key, at)
+        error, upload = M.assess_run(uploads, bucket, key, at)
         records = len(upload.data) if error is None else None
         expected[(run_id, error, upload.file_id if upload else None, records)] += 1
     assert_same(rows_of(runs.validate_run_requests(spark, folder)), expected)
@@ -166,7 +166,7 @@ def test_replay_job_runs_sequentially(spark, case, cutoff):
     for run_id, at, key, bucket, out in sorted(_runs(folder), key=lambda r: (r[1], r[0])):
         if instant is not None and at >= instant:
             continue
-        error, upload = M.judge_run(uploads, bucket, key, at)
+        error, upload = M.assess_run(uploads, bucket, key, at)
         if error is None:
             tables[out] = (run_id, upload, M.real_date(key))
     expected = Counter()
@@ -184,7 +184,7 @@ def test_run_outcomes_by_trigger(spark, case):
     rows = duckdb.sql(f"SELECT trigger, requested_at, ver_date, input_bucket FROM '{folder}/job_runs.parquet'").fetchall()
     runs_n, published = Counter(), {}
     for trigger, at, key, bucket in rows:
-        error, upload = M.judge_run(uploads, bucket, key, at)
+        error, upload = M.assess_run(uploads, bucket, key, at)
         outcome = error or "ok"
         runs_n[(trigger, outcome)] += 1
         if error is None:

@@ -88,7 +88,7 @@ def test_duplicate_header_and_counts(spark):
     assert [tuple(r) for r in parsed.collect()] == [(1, True, 1), (2, False, 0), (3, False, 0)]
 
 
-# The reference's own test groups, on the real operators.
+# Date arguments, null filling, column order and run metadata, on the real operators.
 
 def test_date_argument():
     assert validate_date_key("20260529") == "2026-05-29"
