@@ -140,10 +140,8 @@ def current_drops(uploads: DataFrame, contract: T.StructType) -> DataFrame:
     semi-join, which adaptive execution turns into a broadcast when the winner
     list is small.
     """
-    summary = root_drops(parse_uploads(uploads.select(*UPLOAD_COLUMNS), contract)).where(
-        F.col("n_records") > 0
-    )
-    summary = summary.where(~F.col("duplicate_header"))
+    summary = root_drops(parse_uploads(uploads.select(*UPLOAD_COLUMNS), contract))
+    summary = summary.where(publishable(summary))
     winners = summary.groupBy("bucket", PARTITION_COLUMN).agg(
         F.max(F.struct("uploaded_at", "file_id"))["file_id"].alias("file_id")
     )
