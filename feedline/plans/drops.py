@@ -388,3 +388,31 @@ def missing_drop_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     gaps = calendar.join(published, ["bucket", PARTITION_COLUMN], "left_anti").join(kinds, ["bucket", PARTITION_COLUMN], "left")
     reason = F.when(F.col("_hidden"), "hidden_only").when(F.col("_named"), "unusable").otherwise("no_file")
     return gaps.select("bucket", PARTITION_COLUMN, reason.alias("reason"))
+
+
+def drop_volume_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bucket and date with a published drop: that upload, its bytes,
+    its data records and how many of them are malformed (field count other
+    than the header's, or a present numeric field that does not parse when
+    bound by name), to watch the feed's volume and quality over time. The
+    counts come from each file's own row, with no shuffle of records."""
+    contract = load_contract(spark, tables_dir)
+    current = drops.current_drops(_uploads(spark, tables_dir), contract)
+    parsed = drops.parse_uploads(current, contract)
+    parsed = parsed.withColumn("_data", _data_fields(parsed))
+
+    def malformed(fields: Column) -> Column:
+        bad = F.size(fields) != F.size("header")
+        for field in _numeric_fields(contract):
+            at = F.col(f"_at_{field.name}")
+            bad = bad | csvtext.is_bad(F.when(at > 0, csvtext.field_at(fields, at)), field.dataType)
+        return bad
+
+    return parsed.select(
+        "bucket",
+        PARTITION_COLUMN,
+        "file_id",
+        "size_bytes",
+        F.col("n_records").cast("bigint").alias("records"),
+        F.size(F.filter("_data", malformed)).cast("bigint").alias("malformed"),
+    )

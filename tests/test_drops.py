@@ -191,3 +191,35 @@ def test_run_outcomes_by_trigger(spark, case):
             published[(trigger, outcome)] = published.get((trigger, outcome), 0) + len(upload.data)
     expected = Counter((t, o, n, published.get((t, o))) for (t, o), n in runs_n.items())
     assert_same(rows_of(runs.run_outcomes_by_trigger(spark, folder)), expected)
+
+
+def test_retry_recovery(spark, case):
+    folder, uploads = case
+    rows = duckdb.sql(f"SELECT run_id, requested_at, ver_date, input_bucket FROM '{folder}/job_runs.parquet'").fetchall()
+    groups = {}
+    for run_id, at, key, bucket in rows:
+        error, _ = M.assess_run(uploads, bucket, key, at)
+        groups.setdefault((bucket, key), []).append((at, run_id, error))
+    expected = Counter()
+    for (bucket, key), runs_ in groups.items():
+        runs_.sort()
+        for i, (at, run_id, error) in enumerate(runs_):
+            if error is None:
+                continue
+            nxt = runs_[i + 1] if i + 1 < len(runs_) else None
+            fix = next((r for r in runs_[i + 1 :] if r[2] is None), None)
+            hours = float(f"{(fix[0] - at).total_seconds() / 3600:.9g}") if fix else None
+            expected[(run_id, bucket, key, error, nxt[1] if nxt else None, nxt[2] if nxt else None, fix[1] if fix else None, hours)] += 1
+    assert_same(rows_of(runs.retry_recovery(spark, folder)), expected)
+
+
+def test_drop_volume_by_date(spark, case):
+    folder, uploads = case
+    expected = Counter()
+    for (bucket, day), u in M.current_drops(uploads).items():
+        bad = 0
+        for _, fields in u.data:
+            raw = u.by_name_raw(fields)
+            bad += len(fields) != len(u.header) or any(M.bad(raw[n], t) for n, t in M.NUMERIC)
+        expected[(bucket, day, u.file_id, u.size_bytes, len(u.data), bad)] += 1
+    assert_same(rows_of(drops.drop_volume_by_date(spark, folder)), expected)
