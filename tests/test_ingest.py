@@ -43,8 +43,9 @@ def parse(spark, text, contract=SMALL, bind="position"):
     return [tuple(r)[1:] for r in recs.select("record_no", *cols).orderBy("record_no").collect()]
 
 
+# Made-up CSV texts with the edge cases a drop may hold (bad numbers, quoting,
+# blank lines, repeated or missing headers): (content, by position, by name).
 CASES = [
-    # (content, by position, by name)
     ("b,n,a,d\nB,1,A,2\n", [("B", 1, "A", 2.0)], [("A", 1, "B", 2.0)]),
     ("a,b,d\nA,B,2\n", [("A", None, "2", None)], [("A", None, "B", 2.0)]),
     ("a,n\nA,1\n", [("A", 1, None, None)], [("A", 1, None, None)]),

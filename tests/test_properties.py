@@ -1,4 +1,5 @@
-"""Properties of parsing and conforming, on random tables written as CSV."""
+"""Properties of parsing and conforming, on random tables written as CSV.
+The tables are generated for the test; none of their text is real data."""
 
 from __future__ import annotations
 
