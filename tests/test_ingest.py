@@ -238,3 +238,11 @@ def test_tokenizer_agrees_with_reference_reading(spark, text):
     )
     rows = [(r.raw, list(r.f)) for r in got.orderBy("i").collect()]
     assert rows == [(raw, list(fields)) for raw, fields in csv_oracle.records(text)]
+
+
+def test_allowed_empty_table_keeps_its_schema(spark, scratch):
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("partition_date", T.DateType())])
+    empty = spark.createDataFrame([], schema)
+    replace_table(empty, f"{scratch}/t", ["partition_date"], allow_empty=True)
+    back = read_published(spark, f"{scratch}/t", schema)
+    assert back.schema == schema and back.count() == 0
