@@ -33,7 +33,8 @@ def _encode(key: Key, data_type: T.DataType) -> list[Column]:
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return [flag, F.bitwise_not(c)]
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return [flag, -c]
+        # Spark orders NaN above every number, so descending puts it first.
+        return [flag, ~F.isnan(c), -c]
     if isinstance(data_type, T.DateType):
         return [flag, F.bitwise_not(F.unix_date(c))]
     if isinstance(data_type, T.TimestampType):
