@@ -33,8 +33,10 @@ UPLOAD_SCHEMA = T.StructType(
 )
 
 
-def upload_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Uploads landing as Parquet files under ``landing`` (any depth)."""
+def upload_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
+    """Uploads landing as Parquet files under ``landing`` (any depth), at
+    most ``files_per_batch`` files per micro-batch, which bounds the memory a
+    batch holds."""
     return (
         spark.readStream.schema(UPLOAD_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
