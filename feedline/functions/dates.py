@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +18,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_date_key(key: Column | str) -> Column:
+def parse_date_key(key: Column | str, strict: bool = False) -> Column:
     """``yyyymmdd`` text to a date; null unless exactly eight ASCII digits
-    forming a real Gregorian date. Nothing is trimmed or repaired."""
+    forming a real Gregorian date. Nothing is trimmed or repaired. With
+    ``strict``, a missing or invalid key fails the query instead, with the
+    same messages as a run's key check."""
     key = _col(key)
-    return F.when(key.rlike("^[0-9]{8}$"), F.try_to_date(key, "yyyyMMdd"))
+    parsed = F.when(key.rlike("^[0-9]{8}$"), F.try_to_date(key, "yyyyMMdd"))
+    if not strict:
+        return parsed
+    return (
+        F.when(key.isNull() | (key == ""), F.raise_error(F.lit("VER_DATE argument is required")))
+        .when(parsed.isNull(), F.raise_error(F.concat(F.lit("Invalid VER_DATE format: "), key)))
+        .otherwise(parsed)
+    )
 
 
 def base_name(path: Column | str) -> Column:
@@ -45,6 +56,20 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def date_from_name(name: Column | str, default: Column | date | None = None) -> Column:
+    """The partition date a file name carries (see :func:`date_key_from_name`):
+    null for an impossible date, and ``default`` (today in UTC when omitted)
+    only when the name carries no date at all."""
+    key = date_key_from_name(base_name(name))
+    if default is None:
+        fallback = utc_date(F.current_timestamp())
+    elif isinstance(default, Column):
+        fallback = default
+    else:
+        fallback = F.lit(default.isoformat()).cast("date")
+    return F.when(key.isNull(), fallback).otherwise(parse_date_key(key))
+
+
 def utc_date_key(ts: Column | str) -> Column:
     """The UTC date of an instant as ``yyyymmdd``."""
     return F.date_format(utc_date(ts), "yyyyMMdd")

@@ -18,6 +18,7 @@ from feedline.functions.dates import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     base_name,
+    date_from_name,
     date_key_from_name,
     drop_date_of,
     parse_date_key,
@@ -135,16 +136,16 @@ def date_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
     uploads = _uploads(spark, tables_dir).select("file_id", "object_key", "uploaded_at")
     named = uploads.select(
         "file_id",
+        "object_key",
         "uploaded_at",
         base_name("object_key").alias("name"),
     ).withColumn("date_key", date_key_from_name("name"))
-    defaulted = F.col("date_key").isNull()
     return named.select(
         "file_id",
         "name",
         "date_key",
-        F.when(defaulted, utc_date("uploaded_at")).otherwise(parse_date_key("date_key")).alias(PARTITION_COLUMN),
-        defaulted.alias("defaulted"),
+        date_from_name("object_key", default=utc_date("uploaded_at")).alias(PARTITION_COLUMN),
+        F.col("date_key").isNull().alias("defaulted"),
     )
 
 

@@ -246,3 +246,19 @@ def test_allowed_empty_table_keeps_its_schema(spark, scratch):
     replace_table(empty, f"{scratch}/t", ["partition_date"], allow_empty=True)
     back = read_published(spark, f"{scratch}/t", schema)
     assert back.schema == schema and back.count() == 0
+
+
+def test_strict_date_key_and_default_date(spark):
+    from feedline.functions.dates import date_from_name
+
+    ok = spark.createDataFrame([("20240229",)], "k string")
+    assert ok.select(parse_date_key("k", strict=True)).first()[0] == date(2024, 2, 29)
+    for key, message in ((None, "VER_DATE argument is required"), ("20240230", "Invalid VER_DATE format")):
+        bad = spark.createDataFrame([(key,)], "k string")
+        with pytest.raises(Exception, match=message):
+            bad.select(parse_date_key("k", strict=True)).collect()
+    names = spark.createDataFrame([("x/sns_20240305.csv",), ("latest.csv",), ("f_20240230.csv",)], "n string")
+    got = [r[0] for r in names.select(date_from_name("n", default=date(2024, 1, 1))).collect()]
+    assert got == [date(2024, 3, 5), date(2024, 1, 1), None]
+    today = names.select(date_from_name("n")).collect()[1][0]
+    assert today is not None
