@@ -262,3 +262,20 @@ def test_strict_date_key_and_default_date(spark):
     assert got == [date(2024, 3, 5), date(2024, 1, 1), None]
     today = names.select(date_from_name("n")).collect()[1][0]
     assert today is not None
+
+
+def test_version_history_lists_every_version(spark, scratch):
+    from feedline.sinks.tables import version_history
+
+    root = f"{scratch}/t"
+    one = spark.createDataFrame([(1, date(2024, 1, 1)), (2, date(2024, 1, 2))], "x int, partition_date date")
+    replace_table(one, root, ["partition_date"])
+    replace_table(one.where("x = 1"), root, ["partition_date"])
+    broken = one.withColumn("x", F.raise_error(F.lit("disk full")))
+    with pytest.raises(Exception):
+        replace_table(broken, root, ["partition_date"])
+    history = version_history(spark, root).collect()
+    published = [r for r in history if r.published]
+    assert [r.rows for r in published] == [2, 1]
+    assert [r.current for r in published] == [False, True]
+    assert all(not r.current for r in history if not r.published)
