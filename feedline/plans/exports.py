@@ -10,7 +10,7 @@ from feedline.plans.drops import quarantine_bad_rows as quarantine_rows
 from feedline.plans.published import top_videos
 from feedline.session import job_dir
 from feedline.sinks.external import register_parquet_table
-from feedline.sinks.tables import current_version, export_csv, read_exported_csv, replace_table
+from feedline.sinks.tables import export_csv, read_exported_csv, read_published, replace_table
 from feedline.sources.tables import read_table
 
 
@@ -26,8 +26,10 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the malformed records of the published drops to their own
     table and return that table."""
     root = f"{job_dir(spark, 'quarantine')}/bad_rows"
-    replace_table(quarantine_rows(spark, tables_dir), root, allow_empty=True)
-    return spark.read.parquet(current_version(spark, root)).select("file_id", "record_no", "reason", "raw")
+    rows = quarantine_rows(spark, tables_dir)
+    # A feed with no malformed record publishes an empty table, schema kept.
+    replace_table(rows, root, allow_empty=True)
+    return read_published(spark, root, rows.schema)
 
 
 def register_legacy_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,3 +141,21 @@ def test_register_legacy_table(spark, scratch):
     assert rows_of(view) == Counter([("t", 5, 7, None), ("u", None, None, None)])
     out = exports.register_legacy_parquet(spark, data("odd"))
     assert out.count() == spark.read.parquet(f"{data('odd')}/video_ads.parquet").count()
+
+
+def test_quarantine_table_of_a_clean_feed_is_empty(spark, scratch):
+    # A made-up landing log whose only drop is well formed.
+    import os
+
+    from feedline.plans import exports
+
+    text = "video_title,views,channel_name,channel_subscribers,likes,video_duration_minutes,video_category\nT,1,C,2,3,4.5,Cat\n"
+    uploads = spark.createDataFrame(
+        [(1, "raw", "sns_advertisement_20240101.csv", datetime(2024, 1, 2), len(text), text)],
+        "file_id bigint, bucket string, object_key string, uploaded_at timestamp, size_bytes bigint, content string",
+    )
+    tables = os.path.join(scratch, "tables")
+    uploads.write.parquet(f"{tables}/feed_files.parquet")
+    spark.read.parquet(f"{data('odd')}/contract_fields.parquet").write.parquet(f"{tables}/contract_fields.parquet")
+    out = exports.quarantine_bad_rows(spark, tables)
+    assert out.columns == ["file_id", "record_no", "reason", "raw"] and out.count() == 0
