@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import benchmark, jaccard, packing, passages, repetition, suffixes, tokenstore
+from feedline.llm import benchmark, chat, jaccard, neighbours, packing, pages, passages, repetition, suffixes, tokenstore
 from feedline.llm.encoding import tokenizer_file
 from feedline.session import job_dir
 from feedline.sources.tables import read_table
@@ -72,3 +72,39 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     pieces = packing.cut_documents(docs, tokenizer_file(VOCABULARY), end_id=1, capacity=4096)
     return packing.pack_pieces(pieces, capacity=4096)
+
+
+def formatted_conversations(events: DataFrame) -> DataFrame:
+    """Format the conversations of an event log, write them, and digest what
+    the written texts say: their turns, and the text that the loss covers."""
+    path = job_dir(events.sparkSession, "llm/conversations")
+    chat.format_conversations(events).write.parquet(path)
+    read = chat.read_conversations(events.sparkSession.read.schema(chat.FORMATTED).parquet(path))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2(F.col("loss_text").cast("binary"), 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("long").alias("formatted_chars"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality. A third of the documents, by the
+    checksum of their ids, is held out: the model never sees their labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = neighbours.with_score(docs, neighbours.fit(docs, labels, "quality"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = read_table(spark, tables_dir, "pages")
+    texts = pages.with_main_text(found, pages.fit(found))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
