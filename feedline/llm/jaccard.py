@@ -33,9 +33,9 @@ from feedline.llm.storage import kept_table
 from feedline.llm.words import text_bytes, window_hashes, word_hashes
 
 #: A band holds sizes that grow by this factor at least.
-BAND = 1.25
+BAND = 1.5
 #: What a segment that agrees by chance costs, in index rows.
-CHANCE_COST = 30
+CHANCE_COST = 10
 #: Documents that are compared in one task; larger candidate groups are split into pairs of blocks.
 BLOCK = 1500
 

@@ -27,26 +27,30 @@ WINDOW = 35
 #: Every number from 1 to 20 is a difference of two members, modulo 21.
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
+#: Keys that a task compares and sends on at once.
+CHUNK = 1 << 19
 
 ADDED = "n_words long, n_removed long"
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 
 
-def _hash_rows(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch]:
-    """``place_rows`` over each batch of (row, text, ...); ``windows`` gives a
-    text's keys, checks and places."""
+def hash_rows(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch]:
+    """``place_rows`` over batches of (row, text, ...), ``CHUNK`` keys or so at a
+    time; ``windows`` gives a text's keys, checks and places."""
+    found: list[tuple] = []
+    size = 0
     for batch in batches:
-        keys, checks, rows, places = [], [], [], []
         others = [batch.column(k) for k in range(2, batch.num_columns)]
         for n, (row, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-            key, check, place = windows(text_bytes(text.as_py()), *(c[n] for c in others))
-            keys.append(key)
-            checks.append(check)
-            places.append(place)
-            rows.append(np.full(len(key), row, np.int64))
-        if keys:
-            yield place_rows(*(np.concatenate(x) for x in (keys, checks, rows, places)))
+            keys, checks, places = windows(text_bytes(text.as_py()), *(c[n] for c in others))
+            found.append((keys, checks, np.full(len(keys), row, np.int64), places))
+            size += len(keys)
+            if size >= CHUNK:
+                yield place_rows(*map(np.concatenate, zip(*found)))
+                found, size = [], 0
+    if found:
+        yield place_rows(*map(np.concatenate, zip(*found)))
 
 
 def anchors(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,12 +108,12 @@ def remove_repeated_passages(
         raise ValueError(f"a window needs {PERIOD + 4} words or more")
     keyed = docs.withColumn("_row", row_key(doc_id, text))
     short = keyed.select("_row", text).mapInArrow(
-        lambda batches: _hash_rows(batches, lambda data: anchors(data, window)), PLACES
+        lambda batches: hash_rows(batches, lambda data: anchors(data, window)), PLACES
     )
     marks = kept_table(repeated_places(short), "anchors")
     anchored = keyed.select("_row", text).where(maybe_in(marks.select("row"))("_row")).join(marks, F.col("_row") == marks["row"])
     full = anchored.select("_row", text, "places").mapInArrow(
-        lambda batches: _hash_rows(
+        lambda batches: hash_rows(
             batches, lambda data, places: extended(data, np.asarray(places.values), window)
         ),
         PLACES,

@@ -13,6 +13,7 @@ them is a maximal repeat, and all its members are occurrences.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.passages import cut_rows
-from feedline.llm.repeats import PLACES, maybe_in, place_rows, repeated_places, row_key
+from feedline.llm.passages import cut_rows, hash_rows
+from feedline.llm.repeats import PLACES, maybe_in, repeated_places, row_key
 from feedline.llm.storage import kept_table
 from feedline.llm.words import text_bytes, window_hashes
 
@@ -30,8 +31,8 @@ LENGTH = 400
 GRAM = 32
 #: Most windows in one piece of text that is dealt out.
 RUN = 1024
-#: Bytes that a task gathers before it builds a suffix array over them.
-SLAB = 4 << 20
+#: Bytes that a task gathers before it compares them.
+SLAB = 1 << 20
 
 #: ``row`` is null in a witness; ``text`` is null where it is settled that every window repeats.
 PIECES = "key long, row long, start long, windows int, before int, text binary"
@@ -72,48 +73,54 @@ def anchor_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return anchors, first, again
 
 
-def anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            keys, places, again = anchor_runs(text_bytes(text.as_py()), length)
-            # An anchor that occurs again is sent twice, so that it counts as repeated.
-            keys, places = np.append(keys, keys[again]), np.append(places, places[again])
-            found.append((keys, np.zeros(len(keys), np.uint32), np.full(len(keys), row, np.int64), places))
-        if found:
-            yield place_rows(*(np.concatenate(x) for x in zip(*found)))
+def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of a text's runs, each with its first window as the place.
+    One that occurs again is given twice, so that it counts as repeated."""
+    keys, places, again = anchor_runs(data, length)
+    keys, places = np.append(keys, keys[again]), np.append(places, places[again])
+    return keys, np.zeros(len(keys), np.uint32), places
 
 
 def piece_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text around each run whose anchor repeats. Pieces that are equal
-    within the batch are settled here, and one witness of them goes on."""
+    """The text around each run whose anchor repeats, about ``SLAB`` bytes at a
+    time. Pieces that are equal among those are settled here, and one witness
+    of them goes on."""
+    pieces: list[tuple] = []
+    size = 0
     for batch in batches:
-        rows: list[list] = []
-        seen: dict[tuple[int, bytes], int] = {}
-        copied = set()
         for row, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
             data = text_bytes(text.as_py())
-            anchors, first, _ = anchor_runs(data, length)
+            keys, first, _ = anchor_runs(data, length)
             last = np.append(first[1:], len(data) - length + 1)
             for n in np.searchsorted(first, np.unique(places.values.to_numpy())).tolist():
                 start, windows = int(first[n]), int(last[n] - first[n])
-                key, piece = int(anchors[n].view(np.int64)), data[start : start + windows + length - 1]
-                before = data[start - 1] if start else -1
-                same = seen.setdefault((key, piece), len(rows))
-                if same == len(rows):
-                    rows.append([key, row, start, windows, before, piece])
-                else:
-                    copied.add(same)
-                    rows.append([hash((row, start)), row, start, windows, before, None])
-        for n in copied:
-            key, row, start, windows, before, piece = rows[n]
-            rows[n] = [hash((row, start)), row, start, windows, before, None]
-            rows.append([key, None, start, windows, before, piece])
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-        columns = zip(*rows) if rows else [[]] * len(types)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in PIECES.split(", ")]
-        )
+                piece = data[start : start + windows + length - 1]
+                pieces.append((int(keys[n].view(np.int64)), row, start, windows, data[start - 1] if start else -1, piece))
+                size += len(piece)
+            if size >= SLAB:
+                yield settled(pieces)
+                pieces, size = [], 0
+    if pieces:
+        yield settled(pieces)
+
+
+def settled(pieces: list[tuple]) -> pa.RecordBatch:
+    """A batch of ``PIECES`` in which no text occurs twice."""
+    count = Counter((p[0], p[5]) for p in pieces)
+    rows, witnesses = [], set()
+    for key, row, start, windows, before, piece in pieces:
+        if count[key, piece] == 1:
+            rows.append((key, row, start, windows, before, piece))
+            continue
+        if (key, piece) not in witnesses:
+            witnesses.add((key, piece))
+            rows.append((key, None, start, windows, before, piece))
+        # Nothing is left to compare here, so any task can take the row.
+        rows.append((hash((row, start)), row, start, windows, before, None))
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows), types)], [c.split()[0] for c in PIECES.split(", ")]
+    )
 
 
 def common_prefix(one: bytes, other: bytes) -> int:
@@ -243,8 +250,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, doc_id: str = "
     if length < 2 * GRAM:
         raise ValueError(f"repeats need {2 * GRAM} bytes or more")
     keyed = docs.withColumn("_row", row_key(doc_id, text))
-    anchors = keyed.select("_row", text).mapInArrow(lambda batches: anchor_rows(batches, length), PLACES)
-    marks = kept_table(repeated_places(anchors), "anchors")
+    short = keyed.select("_row", text).mapInArrow(lambda batches: hash_rows(batches, lambda data: anchors(data, length)), PLACES)
+    marks = kept_table(repeated_places(short), "anchors")
     marked = keyed.select("_row", text).where(maybe_in(marks.select("row"))("_row")).join(marks, F.col("_row") == marks["row"])
     pieces = marked.select("_row", text, "places").mapInArrow(lambda batches: piece_rows(batches, length), PIECES)
     repeats = (

@@ -69,7 +69,7 @@ def test_every_similar_pair_shares_a_key(percent):
             assert set(jaccard.index_keys(np.sort(one), percent).tolist()) & set(jaccard.index_keys(np.sort(other), percent).tolist())
         band = int(np.searchsorted(jaccard.band_starts(percent), size, "right")) - 1
         chosen.add(jaccard.scheme(band, percent).deletions)
-    assert chosen == {True, False}
+    assert chosen == ({True, False} if percent == 80 else {False})
 
 
 def test_one_of_each_group_stays(spark):
