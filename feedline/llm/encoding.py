@@ -10,9 +10,11 @@ import numpy as np
 from feedline.llm.words import text_bytes
 
 #: Most words whose ids a task keeps; a word beyond them is encoded each time.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 #: Longer words are never kept, so the kept ones stay small.
 KEPT_WORD_BYTES = 64
+#: Words that go through the tokenizer together.
+NEW_WORDS = 2000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,29 +38,30 @@ class WordEncoder:
             i for w in "ab" for i in self.tokenizer.encode(w, add_special_tokens=False).ids
         ]:
             raise ValueError(f"{path} doesn't encode words independently of the white space around them")
-        self.kept: dict[bytes, tuple[int, ...]] = {}
+        #: Ids of each kept word as little-endian 32-bit integers.
+        self.kept: dict[bytes, bytes] = {}
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
+        return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text, without special tokens; null is empty."""
         words = text_bytes(text).split()
         kept = self.kept
         new = list({w for w in words if w not in kept})
-        extra: dict[bytes, tuple[int, ...]] = {}
-        if new:
-            found = self.tokenizer.encode_batch(
-                [w.decode("utf-8", "replace") for w in new], add_special_tokens=False
-            )
-            for word, encoding in zip(new, found):
-                small = len(word) <= KEPT_WORD_BYTES and len(kept) < KEPT_WORDS
-                (kept if small else extra)[word] = tuple(encoding.ids)
-        ids: list[int] = []
-        if extra:
-            for word in words:
-                ids += kept[word] if word in kept else extra[word]
-        else:
-            for word in words:
-                ids += kept[word]
-        return np.array(ids, np.uint32)
+        rest: dict[bytes, bytes] = {}
+        for at in range(0, len(new), NEW_WORDS):
+            part = new[at : at + NEW_WORDS]
+            for word, ids in zip(part, self.encode_words(part)):
+                (kept if len(kept) < KEPT_WORDS and len(word) <= KEPT_WORD_BYTES else rest)[word] = ids
+        if rest:
+            return np.frombuffer(b"".join([rest[w] if w in rest else kept[w] for w in words]), "<u4")
+        return np.frombuffer(b"".join([kept[w] for w in words]), "<u4")
 
 
 @lru_cache(maxsize=2)
