@@ -10,7 +10,7 @@ import numpy as np
 from feedline.llm.words import text_bytes
 
 #: Most words whose ids a task keeps; a word beyond them is encoded each time.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 #: Longer words are never kept, so the kept ones stay small.
 KEPT_WORD_BYTES = 64
 #: Words that go through the tokenizer together.
@@ -42,26 +42,25 @@ class WordEncoder:
         self.kept: dict[bytes, bytes] = {}
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
-        return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+        """The ids of each word; equal words are encoded once."""
+        distinct = list(dict.fromkeys(words))
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in distinct], add_special_tokens=False)
+        ids = {w: np.array(encoding.ids, "<u4").tobytes() for w, encoding in zip(distinct, found)}
+        return [ids[w] for w in words]
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text, without special tokens; null is empty."""
         words = text_bytes(text).split()
         kept = self.kept
-        new = list({w for w in words if w not in kept})
-        rest: dict[bytes, bytes] = {}
-        for at in range(0, len(new), NEW_WORDS):
-            part = new[at : at + NEW_WORDS]
-            for word, ids in zip(part, self.encode_words(part)):
-                (kept if len(kept) < KEPT_WORDS and len(word) <= KEPT_WORD_BYTES else rest)[word] = ids
-        if rest:
-            return np.frombuffer(b"".join([rest[w] if w in rest else kept[w] for w in words]), "<u4")
-        return np.frombuffer(b"".join([kept[w] for w in words]), "<u4")
+        found = list(map(kept.get, words))
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        for first in range(0, len(missing), NEW_WORDS):
+            places = missing[first : first + NEW_WORDS]
+            for at, ids in zip(places, self.encode_words([words[at] for at in places])):
+                found[at] = ids
+                if len(kept) < KEPT_WORDS and len(words[at]) <= KEPT_WORD_BYTES:
+                    kept[words[at]] = ids
+        return np.frombuffer(b"".join(found), "<u4")
 
 
 @lru_cache(maxsize=2)
