@@ -33,18 +33,20 @@ from pyspark.sql import types as T
 # One field: quoted (doubled quotes inside, then any text up to the next comma
 # or line end, or an unclosed quote running to the end), or unquoted.
 # Possessive quantifiers never backtrack, and each repetition consumes a whole
-# run of characters, so long fields cannot exhaust the matcher's stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\r\n]*+|\z)|[^,\r\n]*+)'
+# run of characters, so long fields cannot exhaust the matcher's stack. A
+# carriage return ends a record only in front of a line feed.
+_RUN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"' + _RUN + r"|\z)|" + _RUN + ")"
 # One record: fields separated by commas, starting with something other than
 # a line break (so empty lines are skipped).
-RECORD_PATTERN = r"(?=[^\r\n])" + _FIELD + r"(?:," + _FIELD + r")*+"
+RECORD_PATTERN = r"(?!\r?\n|\z)" + _FIELD + r"(?:," + _FIELD + r")*+"
 # One field, preceded by a comma (a comma is put in front of every record).
 FIELD_PATTERN = r"," + "(" + _FIELD + ")"
 # A quoted field: the quoted text and whatever follows the closing quote.
-QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)\z'
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = (
-    r"^\s*[+-]?(?:(?i:nan|inf|infinity)|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+    r"^\s*[+-]?(?:(?i:nan|inf|infinity)|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 )
 
 
@@ -94,7 +96,7 @@ def typed(field: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return F.when(present.rlike(LONG_PATTERN), present.try_cast(data_type))
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        trimmed = F.regexp_replace(present, r"^\s+|\s+$", "")
+        trimmed = F.regexp_replace(present, r"^\s+|\s+\z", "")
         return F.when(present.rlike(DOUBLE_PATTERN), trimmed.try_cast(data_type))
     return present.try_cast(data_type)
 
@@ -106,4 +108,4 @@ def is_bad(field: Column, data_type: T.DataType) -> Column:
 
 def normalize_name(name: Column) -> Column:
     """Header names match contract columns ignoring case and surrounding spaces."""
-    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(name, r"^\s+|\s+\z", ""))

@@ -24,7 +24,7 @@ def parse_date_key(key: Column | str, strict: bool = False) -> Column:
     ``strict``, a missing or invalid key fails the query instead, with the
     same messages as a run's key check."""
     key = _col(key)
-    parsed = F.when(key.rlike("^[0-9]{8}$"), F.try_to_date(key, "yyyyMMdd"))
+    parsed = F.when(key.rlike(r"^[0-9]{8}\z"), F.try_to_date(key, "yyyyMMdd"))
     if not strict:
         return parsed
     return (
@@ -36,13 +36,13 @@ def parse_date_key(key: Column | str, strict: bool = False) -> Column:
 
 def base_name(path: Column | str) -> Column:
     """The text after the last ``/`` of an object key or path."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
 
 
 def date_key_from_name(name: Column | str) -> Column:
     """The eight digits before a final ``.csv`` (case-sensitive) of a file
     name, the last eight when more digits precede; null when absent."""
-    key = F.regexp_extract(_col(name), r"([0-9]{8})\.csv$", 1)
+    key = F.regexp_extract(_col(name), r"([0-9]{8})\.csv\z", 1)
     return F.when(key != "", key)
 
 
@@ -83,7 +83,7 @@ def utc_day_start_micros(day: Column | str) -> Column:
 def drop_key_of(object_key: Column | str) -> Column:
     """The date key of an object named exactly ``sns_advertisement_<K>.csv``
     at a bucket's root with eight digits, else null (date not checked)."""
-    return F.regexp_extract(_col(object_key), r"^sns_advertisement_([0-9]{8})\.csv$", 1)
+    return F.regexp_extract(_col(object_key), r"^sns_advertisement_([0-9]{8})\.csv\z", 1)
 
 
 def drop_date_of(object_key: Column | str) -> Column:

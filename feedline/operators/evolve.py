@@ -128,7 +128,7 @@ def _step(state: Column, change: Column) -> Column:
     spark_type, after = change["spark_type"], change["after_column"]
     reason = (
         F.when(~F.coalesce(action.isin(*ACTIONS), F.lit(False)), F.lit("bad_action"))
-        .when(~F.coalesce(name.rlike(NAME_PATTERN), F.lit(False)), F.lit("bad_name"))
+        .when(~F.coalesce(name.rlike(NAME_PATTERN + r"(?!\n)"), F.lit(False)), F.lit("bad_name"))
         .when(name.isin(*METADATA_COLUMNS), F.lit("reserved"))
         .when((action == "add") & F.array_contains(lowered, F.lower(name)), F.lit("exists"))
         .when((action == "delete") & ~F.array_contains(names, name), F.lit("unknown"))

@@ -5,13 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedline.contract import PARTITION_COLUMN, load_contract
+from feedline.contract import load_contract
 from feedline.plans.drops import quarantine_bad_rows as quarantine_rows
 from feedline.plans.published import top_videos
 from feedline.session import job_dir
 from feedline.sinks.external import register_parquet_table
 from feedline.sinks.tables import export_csv, read_exported_csv, read_published, replace_table
-from feedline.sources.tables import read_table
 
 
 def export_result(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,13 +32,8 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_legacy_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the table's Parquet files, then expose them as an external
-    table under the old declared column list (``video_ads_legacy_parquet``)
-    and scan them in place."""
+    """Expose the published Parquet files as an external table under the old
+    declared column list (``video_ads_legacy_parquet``) and scan them in place."""
     declared = load_contract(spark, tables_dir, "video_ads_legacy_parquet")
-    version = replace_table(
-        read_table(spark, tables_dir, "video_ads"), f"{job_dir(spark, 'published')}/video_ads", [PARTITION_COLUMN]
-    )
-    return register_parquet_table(spark, "video_ads_legacy", version, declared, partition_by=[PARTITION_COLUMN]).select(
-        *declared.names
-    )
+    files = f"{tables_dir.rstrip('/')}/video_ads.parquet"
+    return register_parquet_table(spark, "video_ads_legacy", files, declared).select(*declared.names)

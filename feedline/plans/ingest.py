@@ -101,8 +101,12 @@ def ingest_daily_run(
 
 def default_daily_target(uploads: DataFrame, contract: T.StructType) -> tuple[str, str]:
     """A bucket and date key to run when none is given: the first bucket by
-    name and its latest date with a publishable drop."""
-    current = drops.current_drops(uploads.select(*drops.UPLOAD_COLUMNS), contract)
+    name and its latest date whose newest version is publishable."""
+    newest = drops.root_drops(uploads).groupBy("bucket", PARTITION_COLUMN).agg(
+        F.max(F.struct("uploaded_at", "file_id"))["file_id"].alias("file_id")
+    )
+    versions = uploads.select(*drops.UPLOAD_COLUMNS).join(newest.select("file_id"), "file_id", "left_semi")
+    current = drops.current_drops(versions, contract)
     row = (
         current.groupBy("bucket")
         .agg(F.max(PARTITION_COLUMN).alias("day"))
@@ -163,6 +167,20 @@ def ingest_backfill(
     return read_published(spark, f"{table_root}/published", schema)
 
 
+def query_named_table(spark: SparkSession, tables_dir: str, database: str = "feed") -> DataFrame:
+    """Publish every raw bucket's history as table ``video_advertisement`` of
+    ``database`` and answer the saved top-ten query by that name."""
+    from feedline.sinks.tables import publish_named
+
+    uploads = drops.read_uploads(spark, tables_dir)
+    rows = backfill_rows(uploads, load_contract(spark, tables_dir), run_time_text())
+    publish_named(rows, database, "video_advertisement", f"{job_dir(spark, 'named')}/video_advertisement", [PARTITION_COLUMN])
+    return spark.sql(
+        f"SELECT video_title, views, channel_name FROM `{database}`.video_advertisement "
+        "ORDER BY views DESC NULLS LAST, video_title NULLS LAST, channel_name NULLS LAST LIMIT 10"
+    )
+
+
 def ingest_daily_files(
     spark: SparkSession,
     raw_root: str,

@@ -168,19 +168,18 @@ def channel_subscriber_growth(spark: SparkSession, tables_dir: str) -> DataFrame
     df = _published(spark, tables_dir).where(
         F.col("channel_name").isNotNull() & F.col("channel_subscribers").isNotNull()
     )
-    first = first_by(
-        df,
-        ["channel_name"],
-        [Key(PARTITION_COLUMN), Key("channel_subscribers", descending=True)],
-        [PARTITION_COLUMN, "channel_subscribers"],
-    ).withColumnsRenamed({PARTITION_COLUMN: "first_date", "channel_subscribers": "first_subscribers"})
-    last = df.groupBy("channel_name").agg(F.max(F.struct(PARTITION_COLUMN, "channel_subscribers")).alias("_last"))
-    last = last.select(
+    # The complement reverses the order of integers, so the least struct has the most subscribers.
+    ends = df.groupBy("channel_name").agg(
+        F.min(F.struct(PARTITION_COLUMN, F.bitwise_not("channel_subscribers").alias("least"))).alias("_first"),
+        F.max(F.struct(PARTITION_COLUMN, "channel_subscribers")).alias("_last"),
+    )
+    joined = ends.select(
         "channel_name",
+        F.col(f"_first.{PARTITION_COLUMN}").alias("first_date"),
+        F.bitwise_not(F.col("_first.least")).alias("first_subscribers"),
         F.col(f"_last.{PARTITION_COLUMN}").alias("last_date"),
         F.col("_last.channel_subscribers").alias("last_subscribers"),
     )
-    joined = first.join(last, "channel_name")
     return joined.select(
         "channel_name",
         "first_date",
@@ -312,9 +311,9 @@ def dedupe_published(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_rows_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date: all rows, distinct rows and the repeats between them."""
     df = _published(spark, tables_dir)
-    distinct_rows = df.distinct().groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    rows = df.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(distinct_rows, PARTITION_COLUMN).select(
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    counts = copies.groupBy(PARTITION_COLUMN).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return counts.select(
         PARTITION_COLUMN, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated")
     )
 

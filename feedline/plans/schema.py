@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from feedline.contract import PARTITION_COLUMN, contract_rows, load_contract, published_schema, type_name
 from feedline.operators.evolve import Change, apply_changeset, contract_array, evolve_frame, fold_changes
 from feedline.session import job_dir
-from feedline.sinks.tables import read_published, replace_table
+from feedline.sinks.tables import path_exists, read_published, replace_table
 from feedline.sources.tables import read_table
 
 _CHANGE = ["change_id", "action", "column_name", "spark_type", "after_column"]
@@ -167,12 +167,20 @@ def evolve_table(
     contract (partitioned by date, as before) and record the contract
     version. Nothing is written when validation fails."""
     evolved = apply_changeset(contract, changes)
-    rows = evolve_frame(published, evolved)
+    # One shuffle by date writes a few files for each date instead of one for each task and date.
+    rows = evolve_frame(published, evolved).hint("rebalance", PARTITION_COLUMN)
     replace_table(rows, f"{table_root}/table", partition_by=[PARTITION_COLUMN])
-    contract_version_rows(spark, evolved, 1).write.mode("append").parquet(f"{table_root}/contracts")
+    contract_version_rows(spark, evolved, next_version(spark, f"{table_root}/contracts")).write.mode("append").parquet(f"{table_root}/contracts")
     return read_published(spark, f"{table_root}/table", published_schema(evolved)), evolved
 
 
+def next_version(spark: SparkSession, contracts: str) -> int:
+    """One more than the highest version recorded in a folder of contracts."""
+    if not path_exists(spark, contracts):
+        return 1
+    return 1 + (spark.read.parquet(contracts).agg(F.max("version")).first()[0] or 0)
+
+
 def _evolve_published(spark: SparkSession, tables_dir: str, changes: list[Change], name: str) -> DataFrame:
     contract = load_contract(spark, tables_dir)
     published = read_table(spark, tables_dir, "video_ads")

@@ -4,8 +4,8 @@ Each micro-batch takes the uploads that arrived, keeps per bucket and date
 the latest publishable one, and replaces only those ``(bucket, date)``
 partitions of the published table (dynamic partition overwrite). A running
 count of published rows per bucket and date is kept next to it the same way,
-so a re-upload can lower a date's count as well as raise it. The stream must
-deliver uploads in upload order, as a landing log does.
+so a re-upload can lower a date's count as well as raise it. Uploads may arrive
+in any order: a date is only replaced by an upload newer than the one it holds.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from feedline.contract import PARTITION_COLUMN, published_schema
 from feedline.operators.partitioning import spread
 from feedline.session import run_time_text
+from feedline.sinks.tables import path_exists
 from feedline.sources import drops
 from feedline.streaming.sinks import batch_done, mark_batch, overwrite_partitions
 
+COUNTS_SCHEMA = "bucket string, partition_date date, file_id bigint, record_count bigint, uploaded_at timestamp"
 UPLOAD_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -45,28 +47,39 @@ def upload_stream(spark: SparkSession, landing: str, files_per_batch: int = 100)
     )
 
 
-def _publish_batch(contract: T.StructType, target: str):
+def newer_than_published(spark: SparkSession, current: DataFrame, target: str) -> DataFrame:
+    """The drops that are newer than what ``target`` holds for their date."""
+    if not path_exists(spark, f"{target}/counts"):
+        return current
+    held = spark.read.schema(COUNTS_SCHEMA).option("basePath", f"{target}/counts").parquet(f"{target}/counts")
+    held = held.select("bucket", PARTITION_COLUMN, F.struct("uploaded_at", "file_id").alias("_held"))
+    joined = current.join(held, ["bucket", PARTITION_COLUMN], "left")
+    newer = F.col("_held").isNull() | (F.struct("uploaded_at", "file_id") > F.col("_held"))
+    return joined.where(newer).select(*current.columns)
+
+
+def _publish_batch(contract: T.StructType, target: str, checkpoint: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_done(spark, target, batch_id):
+        if batch_done(spark, checkpoint, batch_id):
             return
         processed_at = run_time_text()
         # A micro-batch is bounded by the trigger's file limit; keeping it
         # and its parsed drops in memory lets both writes share one parse.
         arrived = spread(batch.select(*drops.UPLOAD_COLUMNS)).persist()
-        current = drops.current_drops(arrived, contract)
+        current = newer_than_published(spark, drops.current_drops(arrived, contract), target)
         parsed = drops.parse_uploads(current, contract).persist()
         try:
             rows = drops.stamped_rows(parsed, contract, processed_at, keep=["bucket", "file_id"])
             overwrite_partitions(rows, f"{target}/rows", ["bucket", PARTITION_COLUMN])
             counts = parsed.select(
-                "bucket", PARTITION_COLUMN, "file_id", F.col("n_records").cast("bigint").alias("record_count")
+                "bucket", PARTITION_COLUMN, "file_id", F.col("n_records").cast("bigint").alias("record_count"), "uploaded_at"
             )
             overwrite_partitions(counts, f"{target}/counts", ["bucket", PARTITION_COLUMN])
         finally:
             parsed.unpersist()
             arrived.unpersist()
-        mark_batch(spark, target, batch_id)
+        mark_batch(spark, checkpoint, batch_id)
 
     return publish
 
@@ -81,7 +94,7 @@ def start_incremental_ingest(
 ) -> StreamingQuery:
     """Start ingesting a stream of uploads into ``target`` (``rows`` and
     ``counts`` tables, partitioned by bucket and date)."""
-    writer = uploads.writeStream.foreachBatch(_publish_batch(contract, target)).option(
+    writer = uploads.writeStream.foreachBatch(_publish_batch(contract, target, checkpoint)).option(
         "checkpointLocation", checkpoint
     )
     if processing_time:
@@ -103,9 +116,8 @@ def read_incremental(spark: SparkSession, target: str, contract: T.StructType) -
 
 def read_counts(spark: SparkSession, target: str) -> DataFrame:
     """Published rows per bucket and date, with the upload published for it."""
-    schema = "bucket string, partition_date date, file_id bigint, record_count bigint"
     return (
-        spark.read.schema(schema)
+        spark.read.schema(COUNTS_SCHEMA)
         .option("basePath", f"{target}/counts")
         .parquet(f"{target}/counts")
         .select("bucket", PARTITION_COLUMN, "file_id", "record_count")
@@ -128,16 +140,16 @@ def file_stream(spark: SparkSession, raw_root: str, pattern: str = "sns_advertis
     )
 
 
-def _publish_files(contract: T.StructType, target: str):
-    from feedline.functions.dates import base_name, date_key_from_name, parse_date_key
+def _publish_files(contract: T.StructType, target: str, checkpoint: str):
+    from feedline.functions.dates import base_name, drop_date_of
     from feedline.sources.files import read_csv
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_done(spark, target, batch_id):
+        if batch_done(spark, checkpoint, batch_id):
             return
         dated = batch.select(
-            "path", "modificationTime", parse_date_key(date_key_from_name(base_name("path"))).alias(PARTITION_COLUMN)
+            "path", "modificationTime", drop_date_of(base_name("path")).alias(PARTITION_COLUMN)
         ).where(F.col(PARTITION_COLUMN).isNotNull())
         # The newest file of each date in the batch; the file list is metadata.
         latest = dated.groupBy(PARTITION_COLUMN).agg(F.max_by("path", "modificationTime").alias("path")).collect()
@@ -146,7 +158,7 @@ def _publish_files(contract: T.StructType, target: str):
             day_of = {row.path: row[PARTITION_COLUMN] for row in latest}
             # Files sit directly in the raw folder, so a name identifies one;
             # names avoid differences in how a path's scheme is spelled.
-            rows = read_csv(spark, list(day_of), contract, source_column="_path").withColumn("_name", base_name("_path"))
+            rows = read_csv(spark, list(day_of), contract, source_column="_path", skip_repeated_headers=True).withColumn("_name", base_name("_path"))
             days = spark.createDataFrame(
                 [(p.rsplit("/", 1)[-1], d) for p, d in day_of.items()], f"_name string, {PARTITION_COLUMN} date"
             )
@@ -154,7 +166,7 @@ def _publish_files(contract: T.StructType, target: str):
                 *contract.names, PARTITION_COLUMN, F.lit(processed_at).alias("processed_at")
             )
             overwrite_partitions(stamped, f"{target}/rows", [PARTITION_COLUMN])
-        mark_batch(spark, target, batch_id)
+        mark_batch(spark, checkpoint, batch_id)
 
     return publish
 
@@ -169,7 +181,7 @@ def start_file_ingest(
     """Ingest daily files as they land, each under the date in its name,
     replacing only that date. A file rewritten at the same path is not seen
     again by the file source; corrections go through the batch job."""
-    writer = files.writeStream.foreachBatch(_publish_files(contract, target)).option("checkpointLocation", checkpoint)
+    writer = files.writeStream.foreachBatch(_publish_files(contract, target, checkpoint)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -11,6 +11,11 @@ _LONG = re.compile(r"[+-]?[0-9]+")
 _DOUBLE = re.compile(r"\s*[+-]?(?:(?i:nan|inf|infinity)|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*")
 
 
+def line_end(text: str, i: int) -> int:
+    """The length of the line ending (LF or CRLF) at ``i``, else 0."""
+    return 1 if text[i] == "\n" else 2 if text[i : i + 2] == "\r\n" else 0
+
+
 def records(text: str) -> list[tuple[str, list[str]]]:
     """(source text, field values) per record; empty lines skipped.
 
@@ -22,8 +27,8 @@ def records(text: str) -> list[tuple[str, list[str]]]:
     out = []
     i, n = 0, len(text)
     while i < n:
-        if text[i] in "\r\n":
-            i += 1
+        if line_end(text, i):
+            i += line_end(text, i)
             continue
         start = i
         fields = []
@@ -41,7 +46,7 @@ def records(text: str) -> list[tuple[str, list[str]]]:
                         break
                     field.append(text[i])
                     i += 1
-            while i < n and text[i] not in ",\r\n":
+            while i < n and text[i] != "," and not line_end(text, i):
                 field.append(text[i])
                 i += 1
             fields.append("".join(field))

@@ -8,6 +8,9 @@ from collections import Counter
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from feedline.plans import drops, exports, ingest, runs
 from tests import feed_model as M
 from tests.compare import assert_same, rows_of
@@ -223,3 +226,13 @@ def test_drop_volume_by_date(spark, case):
             bad += len(fields) != len(u.header) or any(M.bad(raw[n], t) for n, t in M.NUMERIC)
         expected[(bucket, day, u.file_id, u.size_bytes, len(u.data), bad)] += 1
     assert_same(rows_of(drops.drop_volume_by_date(spark, folder)), expected)
+
+
+def test_a_lone_carriage_return_is_text_and_a_final_line_break_is_no_digit(spark):
+    from feedline.functions import csvtext
+
+    text = 'x\ry,1\r\n\r\n"a"\rb,"123\n"\n'
+    rows = spark.createDataFrame([(text,)], "t string").select(csvtext.split_records("t").alias("r")).first().r
+    assert rows == ["x\ry,1", '"a"\rb,"123\n"']
+    value = spark.createDataFrame([("123\n",), ("12",)], "v string").select(csvtext.typed(F.col("v"), T.LongType())).collect()
+    assert [r[0] for r in value] == [None, 12]

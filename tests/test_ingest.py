@@ -18,6 +18,7 @@ from feedline.session import run_time_text
 from feedline.sinks.tables import EmptyInputError, current_version, read_published, replace_table
 from feedline.sources import drops
 from feedline.sources.drops import UPLOAD_COLUMNS
+from tests.conftest import data
 
 SMALL = T.StructType(
     [
@@ -279,3 +280,27 @@ def test_version_history_lists_every_version(spark, scratch):
     assert [r.rows for r in published] == [2, 1]
     assert [r.current for r in published] == [False, True]
     assert all(not r.current for r in history if not r.published)
+
+
+def test_a_named_table_keeps_its_rows_when_a_write_fails(spark, scratch):
+    from feedline.sinks.tables import EmptyInputError, publish_named
+
+    rows = spark.range(5).withColumn("partition_date", F.lit("2024-03-01").cast("date"))
+    assert publish_named(rows, "named_test", "t", f"{scratch}/t", ["partition_date"]) == 5
+    with pytest.raises(EmptyInputError):
+        publish_named(rows.where("id > 9"), "named_test", "t", f"{scratch}/t", ["partition_date"])
+    assert spark.sql("SELECT * FROM named_test.t LIMIT 10").count() == 5
+    assert publish_named(rows.where("id > 2"), "named_test", "t", f"{scratch}/t", ["partition_date"]) == 2
+    assert spark.sql("SELECT id FROM named_test.t").count() == 2
+
+
+def test_replayed_runs_write_every_version(spark):
+    from feedline.plans import runs
+
+    history = runs.published_version_history(spark, data("sf0.01")).collect()
+    final = runs.replay_job_runs(spark, data("sf0.01")).groupBy("output_bucket", "run_id").count().collect()
+    last = {}
+    for r in sorted(history, key=lambda r: (r.requested_at, r.run_id)):
+        assert r.version == last.get(r.output_bucket, (0,))[0] + 1
+        last[r.output_bucket] = (r.version, r.run_id, r.record_count)
+    assert {r.output_bucket: (r.run_id, r["count"]) for r in final} == {k: v[1:] for k, v in last.items()}
