@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
 from feedline.llm.words import text_bytes
 
-#: Most words whose ids a task keeps; a word beyond them is encoded each time.
-KEPT_WORDS = 600_000
+#: Most words and pieces whose ids a task keeps; one beyond them is encoded each time.
+KEPT_WORDS = 800_000
 #: Longer words are never kept, so the kept ones stay small.
 KEPT_WORD_BYTES = 64
 #: Words that go through the tokenizer together.
 NEW_WORDS = 2000
+#: Letters that no rule joins or splits, and what may follow them.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,30 +27,63 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Ids of whole texts for vocabularies that drop white space.
+    """Ids of whole texts for vocabularies that drop white space and case.
 
     Such a tokenizer never joins or changes characters across white space, so
-    a text's ids are its words' ids in order. Each distinct word goes through
-    the tokenizer once and its ids are kept.
+    a text's ids are its words' ids in order. Each distinct word is encoded
+    once and its ids are kept. A run of letters is one piece whatever its
+    case, so plain words go straight to the tokenizer's model without the
+    regular expressions that cut other words into pieces.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != [
-            i for w in "ab" for i in self.tokenizer.encode(w, add_special_tokens=False).ids
-        ]:
-            raise ValueError(f"{path} doesn't encode words independently of the white space around them")
-        #: Ids of each kept word as little-endian 32-bit integers.
-        self.kept: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        #: Ids, as little-endian 32-bit integers, of each kept word and of each kept piece as the model spells it.
+        self.kept: dict[bytes | str, bytes] = {}
+        #: How the model spells each letter of a plain word.
+        self.spelling = str.maketrans({letter: self.spelled(letter) for letter in filter(PLAIN_WORD.fullmatch, map(chr, range(256)))})
+        #: Ids of what may follow the letters.
+        self.marks = {"": b"", ",": self.pieces_ids([b","])[0], ".": self.pieces_ids([b"."])[0]}
+        sample = "Don't stop. A b, Ab Élève".encode()
+        if self.pieces_ids([sample])[0] != self.encode(sample.decode()).tobytes():
+            raise ValueError(f"{path} doesn't encode words independently of case and the white space around them")
+
+    def spelled(self, letter: str) -> str:
+        """A letter after the tokenizer's normalizing and byte mapping."""
+        ((piece, _),) = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
+        return piece
+
+    def pieces_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word by way of the whole tokenizer."""
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in found]
+
+    def keep(self, word: bytes | str, ids: bytes) -> None:
+        if len(self.kept) < KEPT_WORDS and len(word) <= KEPT_WORD_BYTES:
+            self.kept[word] = ids
+
+    def plain_ids(self, word: bytes) -> bytes | None:
+        """The ids of Latin letters with at most a comma or full stop after
+        them; None for any other word."""
+        plain = PLAIN_WORD.fullmatch(word.decode("utf-8", "replace"))
+        if not plain:
+            return None
+        piece = plain[1].translate(self.spelling)
+        ids = self.kept.get(piece)
+        if ids is None:
+            ids = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+            self.keep(piece, ids)
+        return ids + self.marks[plain[2]]
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word; equal words are encoded once."""
-        distinct = list(dict.fromkeys(words))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in distinct], add_special_tokens=False)
-        ids = {w: np.array(encoding.ids, "<u4").tobytes() for w, encoding in zip(distinct, found)}
-        return [ids[w] for w in words]
+        ids = {word: self.plain_ids(word) for word in dict.fromkeys(words)}
+        others = [word for word, found in ids.items() if found is None]
+        ids.update(zip(others, self.pieces_ids(others)))
+        return [ids[word] for word in words]
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text, without special tokens; null is empty."""
@@ -58,8 +95,7 @@ class WordEncoder:
             places = missing[first : first + NEW_WORDS]
             for at, ids in zip(places, self.encode_words([words[at] for at in places])):
                 found[at] = ids
-                if len(kept) < KEPT_WORDS and len(words[at]) <= KEPT_WORD_BYTES:
-                    kept[words[at]] = ids
+                self.keep(words[at], ids)
         return np.frombuffer(b"".join(found), "<u4")
 
 
