@@ -41,6 +41,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        whole, *words = self.pieces_ids([b"A b", b"a", b"B"])
+        if whole != b"".join(words):
+            raise ValueError(f"{path} doesn't encode words independently of case and the white space around them")
         #: Ids, as little-endian 32-bit integers, of each kept word and of each kept piece as the model spells it.
         self.kept: dict[bytes | str, bytes] = {}
         #: How the model spells each letter of a plain word.
@@ -49,7 +52,7 @@ class WordEncoder:
         self.marks = {"": b"", ",": self.pieces_ids([b","])[0], ".": self.pieces_ids([b"."])[0]}
         sample = "Don't stop. A b, Ab Élève".encode()
         if self.pieces_ids([sample])[0] != self.encode(sample.decode()).tobytes():
-            raise ValueError(f"{path} doesn't encode words independently of case and the white space around them")
+            raise ValueError(f"{path} doesn't keep letters together and apart from punctuation")
 
     def spelled(self, letter: str) -> str:
         """A letter after the tokenizer's normalizing and byte mapping."""
