@@ -39,12 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared working folder: the session's checkpoint directory.
 
     When the session names none, the library sets one inside the session's
-    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on
-    shared storage too.
+    warehouse folder (``spark.sql.warehouse.dir``). On a cluster a warehouse on
+    the local disk is refused, as executors wouldn't see each other's files.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder; {warehouse} is on a local disk")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_feedline_checkpoints")
         path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
