@@ -35,6 +35,13 @@ def build_session(master: str | None = None, app_name: str = "feedline", **conf:
     return builder.getOrCreate()
 
 
+def on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a machine's own disk. A path without a scheme
+    belongs to the cluster's default file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getScheme() == "file"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared working folder: the session's checkpoint directory.
 
@@ -45,7 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        if on_local_disk(spark, warehouse) and not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set spark.checkpoint.dir to a shared folder; {warehouse} is on a local disk")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_feedline_checkpoints")
         path = spark.sparkContext.getCheckpointDir()
