@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.groups import connected_components, sorted_groups
-from feedline.llm.repeats import maybe_in
+from feedline.llm.repeats import maybe_in, row_key
 from feedline.llm.storage import kept_table
 from feedline.llm.words import text_bytes, window_hashes, word_hashes
 
@@ -269,11 +269,29 @@ def similar_groups(
     )
 
 
+def without_repeated_rows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one of the rows that repeat both id and text. Rows without
+    words all stay."""
+    words = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    keyed = docs.withColumn("_row", row_key(doc_id, text))
+    repeated = kept_table(keyed.where(words).groupBy("_row").count().where("count > 1").select("_row"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    maybe = words & maybe_in(repeated)("_row")
+    once = keyed.where(maybe).dropDuplicates([doc_id, text])
+    return keyed.where(~maybe).unionByName(once).drop("_row")
+
+
 def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that are linked, directly or through
-    others, to one with a smaller id. Columns and other rows stay as they are."""
-    groups = similar_groups(docs, n, percent, doc_id, text)
-    gone = kept_table(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_gone")).distinct(), "copies")
-    maybe = maybe_in(gone)(doc_id)
-    left = docs.where(maybe).join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
-    return docs.where(~maybe).unionByName(left)
+    """``docs`` with exactly one row of each group of rows that are linked,
+    directly or through others: the one with the smallest id. Rows that repeat
+    an id, or have none, are told apart by their texts. Columns and rows
+    without words stay as they are."""
+    keyed = without_repeated_rows(docs, doc_id, text).withColumn("_row", row_key(doc_id, text))
+    groups = kept_table(similar_groups(keyed, n, percent, "_row", text).select(F.col("doc_id").alias("_row"), "component_id").distinct(), "groups")
+    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col("_row").alias("row"))
+    first = keyed.select("_row", doc_id).join(groups, "_row").groupBy("component_id").agg(F.min(order)["row"].alias("_row"))
+    gone = kept_table(groups.select("_row").join(first, "_row", "left_anti"), "copies")
+    maybe = maybe_in(gone)("_row")
+    left = keyed.where(maybe).join(gone, "_row", "left_anti")
+    return keyed.where(~maybe).unionByName(left).select(docs.columns)

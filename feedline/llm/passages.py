@@ -49,7 +49,7 @@ def hash_rows(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordB
             if size >= CHUNK:
                 yield place_rows(*map(np.concatenate, zip(*found)))
                 found, size = [], 0
-    if found:
+    if size:
         yield place_rows(*map(np.concatenate, zip(*found)))
 
 

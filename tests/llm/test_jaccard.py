@@ -10,6 +10,7 @@ import pytest
 
 from feedline.llm import jaccard
 from feedline.llm.groups import connected_components
+from feedline.llm.suffixes import remove_repeated_bytes
 from tests.llm.corpus import ODD, prose, table
 
 
@@ -77,10 +78,21 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(
         [(3, text), (2, text + " more"), (9, "other words"), (None, text), (4, None), (2, text + " more")], "doc_id long, text string"
     )
-    assert sorted((r.doc_id or 0) for r in jaccard.one_of_each_group(docs).collect()) == [0, 2, 2, 4, 9]
+    assert sorted((r.doc_id or 0) for r in jaccard.one_of_each_group(docs).collect()) == [2, 4, 9]
     assert jaccard.one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_copies_under_one_id_or_none_leave_one_whole_text(spark):
+    """What stays has no copy left, so cutting repeated strings leaves it whole."""
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(150)) for c in "abcd")
+    rows = [(1, one), (1, one), (1, two), (None, two), (None, three), (None, three), (5, four), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = jaccard.one_of_each_group(docs)
+    assert left.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in remove_repeated_bytes(left).collect()]
+    assert sorted(found, key=str) == sorted([(1, one), (1, two), (None, three), (5, four), (None, None), (None, None)], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
