@@ -2,41 +2,41 @@
 
 A first pass gives each window of ``LENGTH`` bytes its anchor, the smallest
 hash of the short strings inside it. Equal windows have equal anchors, so only
-windows whose anchor occurs elsewhere can repeat. The text around those is
-dealt by anchor. Each task builds an enhanced suffix array over what it gets:
-the suffixes at which a repeat can begin, in order, with the length of the
-prefix that neighbours share. A scan with a stack turns it into the tree of
-common-prefix intervals. An interval whose members differ in the byte before
-them is a maximal repeat, and all its members are occurrences.
+windows whose anchor occurs elsewhere can repeat. Those are cut into stretches
+of up to ``STRETCH`` windows at fixed distances from the anchor. All windows of
+a stretch share their middle, its core. A core that occurs once settles that no
+window there repeats; if every text around a core is the same, all windows
+repeat. Only where texts around a core differ are windows compared one by one.
+
+No text is sent to be compared, only hashes, and a task sends a hash once
+however often it has it. So a string that stands in very many texts, with other
+text around it in each, makes no large group.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.llm.passages import cut_rows, hash_rows
+from feedline.llm.passages import CHUNK, cut_rows, hash_rows
 from feedline.llm.repeats import PLACES, maybe_in, repeated_places, row_key
 from feedline.llm.storage import kept_table
-from feedline.llm.words import text_bytes, window_hashes
+from feedline.llm.words import SECOND_MULTIPLIER, text_bytes, window_hashes
 
 LENGTH = 400
 #: Bytes in the short strings that serve as anchors.
 GRAM = 32
-#: Most windows in one piece of text that is dealt out.
-RUN = 1024
-#: Bytes that a task gathers before it compares them.
-SLAB = 1 << 20
-
-#: ``row`` is null in a witness; ``text`` is null where it is settled that every window repeats.
-PIECES = "key long, row long, start long, windows int, before int, text binary"
-REPEATS = "row long, span long"
+#: Most windows in a stretch.
+STRETCH = 32
+
+#: A stretch's first window and number of windows; ``row`` is null in a witness. ``repeats``: all its
+#: windows are known to repeat; ``mixed``: its core is known to have different text around it.
+STRETCHES = "core long, whole long, row long, start long, windows long, repeats boolean, mixed boolean"
 ADDED = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 #: A random number for each byte value, the same in every run.
@@ -66,7 +66,6 @@ def anchor_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     grams = byte_hashes(data, GRAM)
     smallest = minima(grams, length - GRAM + 1)
     first = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
-    first = np.unique(np.concatenate([first, np.arange(0, len(smallest), RUN)]))
     anchors = smallest[first]
     low = np.sort(grams[grams <= anchors.max()])
     again = np.searchsorted(low, anchors, "right") - np.searchsorted(low, anchors) > 1
@@ -81,143 +80,95 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return keys, np.zeros(len(keys), np.uint32), places
 
 
-def piece_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text around each run whose anchor repeats, about ``SLAB`` bytes at a
-    time. Pieces that are equal among those are settled here, and one witness
-    of them goes on."""
-    pieces: list[tuple] = []
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``sizes`` of them, in one array."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def stretches(data: bytes, places: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The stretches in the runs that begin at ``places``: hashes of the core
+    and of the whole text, first windows, and numbers of windows."""
+    keys, first, _ = anchor_runs(data, length)
+    sizes = np.diff(np.append(first, len(data) - length + 1))
+    chosen = np.searchsorted(first, np.unique(places))
+    windows = ranges(first[chosen], sizes[chosen])
+    # Where each window's anchor first stands in it.
+    grams, names = byte_hashes(data, GRAM), np.unique(keys[chosen])
+    name = np.minimum(np.searchsorted(names, grams), len(names) - 1)
+    found = np.flatnonzero(names[name] == grams)
+    known = np.sort((name[found] << 32) + found)
+    wanted = (np.repeat(np.searchsorted(names, keys[chosen]), sizes[chosen]) << 32) + windows
+    anchor = known[np.searchsorted(known, wanted)] & 0xFFFFFFFF
+
+    # The last place at which a window of the same stretch can start; the core starts there.
+    core = anchor - (anchor - windows) // STRETCH * STRETCH
+    new = np.append(True, (core[1:] != core[:-1]) | (anchor[1:] != anchor[:-1]) | (windows[1:] != windows[:-1] + 1))
+    begins = np.flatnonzero(new)
+    counts = np.diff(np.append(begins, len(windows)))
+    starts = windows[begins]
+    full = byte_hashes(data, length)
+    whole = full[starts] * np.uint64(0x9FB21C651E98DF25) + full[starts + counts - 1] + counts.astype(np.uint64)
+    return byte_hashes(data, length - STRETCH + 1)[core[begins]], whole, starts, counts
+
+
+def stretch_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """``STRETCHES`` of the marked runs in (row, text, places), about ``CHUNK``
+    at a time."""
+    found: list[tuple] = []
     size = 0
     for batch in batches:
         for row, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            data = text_bytes(text.as_py())
-            keys, first, _ = anchor_runs(data, length)
-            last = np.append(first[1:], len(data) - length + 1)
-            for n in np.searchsorted(first, np.unique(places.values.to_numpy())).tolist():
-                start, windows = int(first[n]), int(last[n] - first[n])
-                piece = data[start : start + windows + length - 1]
-                pieces.append((int(keys[n].view(np.int64)), row, start, windows, data[start - 1] if start else -1, piece))
-                size += len(piece)
-            if size >= SLAB:
-                yield settled(pieces)
-                pieces, size = [], 0
-    if pieces:
-        yield settled(pieces)
-
-
-def settled(pieces: list[tuple]) -> pa.RecordBatch:
-    """A batch of ``PIECES`` in which no text occurs twice."""
-    count = Counter((p[0], p[5]) for p in pieces)
-    rows, witnesses = [], set()
-    for key, row, start, windows, before, piece in pieces:
-        if count[key, piece] == 1:
-            rows.append((key, row, start, windows, before, piece))
-            continue
-        if (key, piece) not in witnesses:
-            witnesses.add((key, piece))
-            rows.append((key, None, start, windows, before, piece))
-        # Nothing is left to compare here, so any task can take the row.
-        rows.append((hash((row, start)), row, start, windows, before, None))
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(zip(*rows), types)], [c.split()[0] for c in PIECES.split(", ")]
-    )
-
-
-def common_prefix(one: bytes, other: bytes) -> int:
-    """How many leading bytes two strings share."""
-    size = min(len(one), len(other))
-    differ = int.from_bytes(one[:size], "big") ^ int.from_bytes(other[:size], "big")
-    return size - (differ.bit_length() + 7) // 8
-
-
-def maximal_repeats(suffixes: list[bytes], before: list[int], length: int) -> Iterator[tuple[int, list[int]]]:
-    """Repeats of ``length`` bytes or more at the start of ``suffixes``.
-
-    Yields each repeat's length and all its occurrences, longer ones before
-    the shorter ones that are their prefixes. ``before`` holds the byte before
-    each suffix; -1 means that there is none, which differs from everything.
-    A repeat that every occurrence could extend to the left is left out.
-    """
-    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    shared = [common_prefix(suffixes[a], suffixes[b]) for a, b in zip(order, order[1:])]
-    # Each open interval: common prefix, first member, and the byte before all members so far (-1: they differ).
-    stack: list[tuple[int, int, int]] = []
-    for n in range(len(order)):
-        depth = shared[n] if n < len(shared) else 0
-        first, left = n, before[order[n]]
-        while stack and stack[-1][0] > depth:
-            size, first, known = stack.pop()
-            left = known if known == left else -1
-            if left == -1:
-                yield size, order[first : n + 1]
-        if depth >= length:
-            if stack and stack[-1][0] == depth:
-                size, first, known = stack.pop()
-                left = known if known == left else -1
-            stack.append((depth, first, left))
-
-
-def repeats_in(pieces: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spans of the repeats among ``pieces`` (row, start, windows, before, text).
-
-    Returns rows and spans; a span is its start shifted by 32 bits plus its
-    length. Of the repeats that start at one place the longest is given.
-    """
-    texts = [p[4] for p in pieces]
-    ends = np.cumsum([len(t) for t in texts])
-    begins = ends - [len(t) for t in texts]
-    windows = np.array([p[2] for p in pieces])
-    owner = np.repeat(np.arange(len(pieces)), windows)
-    inner = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    places = begins[owner] + inner
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    hashes = window_hashes(BYTE_CODES[data], length)[places]
-    left = np.where(inner > 0, data[places - 1].astype(np.int32), -1)
-
-    # Windows that occur once can't start a repeat; nor can those that all continue one from the left.
-    order = np.argsort(hashes, kind="stable")
-    firsts = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
-    sizes = np.diff(np.append(firsts, len(order)))
-    low, high = np.minimum.reduceat(left[order], firsts), np.maximum.reduceat(left[order], firsts)
-    chosen = order[np.repeat((sizes > 1) & ((low < high) | (low == -1)), sizes)]
-    if not len(chosen):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    suffixes = [texts[p][i:] for p, i in zip(owner[chosen].tolist(), inner[chosen].tolist())]
-    longest = np.zeros(len(chosen), np.int64)
-    for size, members in maximal_repeats(suffixes, left[chosen].tolist(), length):
-        longest[members] = np.maximum(longest[members], size)
-    found = np.flatnonzero(longest)
-    sources = owner[chosen[found]]
-    rows = np.array([-1 if p[0] is None else p[0] for p in pieces], np.int64)[sources]
-    starts = np.array([p[1] for p in pieces], np.int64)[sources] + inner[chosen[found]]
-    real = np.array([p[0] is not None for p in pieces])[sources]
-    return rows[real], (starts[real] << 32) + longest[found][real]
-
-
-def repeat_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeats among pieces that arrive ordered by key; equal keys stay together."""
-
-    def found(rows, spans) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(spans, pa.int64())], ["row", "span"])
-
-    pieces: list[tuple] = []
-    size, last = 0, None
-    for batch in batches:
-        settled: list[tuple[int, int]] = []
-        for key, row, start, windows, before, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if text is None:
-                settled.append((row, (start << 32) + windows + length - 1))
-                continue
-            if key != last and size >= SLAB:
-                yield found(*repeats_in(pieces, length))
-                pieces, size = [], 0
-            last = key
-            pieces.append((row, start, windows, before, text))
-            size += len(text)
-        if settled:
-            yield found(*zip(*settled))
-    if pieces:
-        yield found(*repeats_in(pieces, length))
+            parts = stretches(text_bytes(text.as_py()), places.values.to_numpy(), length)
+            found.append((*parts, np.full(len(parts[0]), row, np.int64)))
+            size += len(parts[0])
+            if size >= CHUNK:
+                yield compared(*map(np.concatenate, zip(*found)))
+                found, size = [], 0
+    if size:
+        yield compared(*map(np.concatenate, zip(*found)))
+
+
+def compared(core: np.ndarray, whole: np.ndarray, starts: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """A batch of ``STRETCHES`` that has each core once. What these stretches
+    settle among themselves goes on under keys of its own."""
+    order = np.lexsort((whole, core))
+    core, whole, starts, counts, rows = (v[order] for v in (core, whole, starts, counts, rows))
+    new_core = np.append(True, core[1:] != core[:-1])
+    new = new_core | np.append(True, whole[1:] != whole[:-1])
+    repeats = ~new | ~np.append(new[1:], True)
+    group = np.cumsum(new_core) - 1
+    mixed = (np.bincount(group, new) > 1)[group]
+
+    # The first stretch of each text stands for its copies, which need no further look.
+    copies = np.flatnonzero(~new)
+    copies = copies[np.lexsort((starts[copies], rows[copies]))]
+    row, start, end = rows[copies], starts[copies], starts[copies] + counts[copies]
+    apart = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] > end[:-1]))[: len(copies)])
+    last = np.append(apart[1:], len(copies))[: len(apart)] - 1
+    row, start, end = row[apart], start[apart], end[last]
+
+    witness = new_core & mixed
+    own = (rows.view(np.uint64) ^ (starts.astype(np.uint64) << np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    own_copies = (row.view(np.uint64) ^ (start.astype(np.uint64) << np.uint64(32))) * np.uint64(0xA0761D6478BD642F)
+    sizes = [int(new.sum()), int(witness.sum()), len(row)]
+    nothing = np.zeros(sizes[1], np.int64)
+    columns = [
+        np.concatenate([np.where(mixed, own, core)[new], core[witness], own_copies]).view(np.int64),
+        np.concatenate([whole[new], whole[witness], own_copies]).view(np.int64),
+        pa.array(np.concatenate([rows[new], nothing, row]), mask=np.repeat([False, True, False], sizes)),
+        np.concatenate([starts[new], nothing, start]),
+        np.concatenate([counts[new], nothing, end - start]),
+        np.concatenate([repeats[new], np.repeat([False, True], sizes[1:])]),
+        np.concatenate([mixed[new], np.repeat([True, False], sizes[1:])]),
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in STRETCHES.split(", ")])
+
+
+def windows_in(data: bytes, starts: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the windows in some stretches of a text."""
+    places = np.unique(ranges(starts, counts))
+    checks = window_hashes(BYTE_CODES[np.frombuffer(data, np.uint8)], length, SECOND_MULTIPLIER)[places] >> np.uint64(32)
+    return byte_hashes(data, length)[places], checks, places
 
 
 def cut_bytes(text: str | None, spans: np.ndarray | None, length: int) -> tuple[str | None, int, int, int, str]:
@@ -253,9 +204,24 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, doc_id: str = "
     short = keyed.select("_row", text).mapInArrow(lambda batches: hash_rows(batches, lambda data: anchors(data, length)), PLACES)
     marks = kept_table(repeated_places(short), "anchors")
     marked = keyed.select("_row", text).where(maybe_in(marks.select("row"))("_row")).join(marks, F.col("_row") == marks["row"])
-    pieces = marked.select("_row", text, "places").mapInArrow(lambda batches: piece_rows(batches, length), PIECES)
-    repeats = (
-        pieces.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: repeat_rows(batches, length), REPEATS)
+    parts = marked.select("_row", text, "places").mapInArrow(lambda batches: stretch_rows(batches, length), STRETCHES)
+    same = Window.partitionBy("core")
+    mixed = F.max("mixed").over(same) | (F.min("whole").over(same) != F.max("whole").over(same))
+    judged = parts.select("row", "start", "windows", "repeats", mixed.alias("mixed"), (F.count(F.lit(1)).over(same) > 1).alias("again"))
+    judged = judged.withColumn("repeats", F.expr("repeats OR again AND NOT mixed")).drop("again")
+    judged = kept_table(judged.where("row IS NOT NULL AND (repeats OR mixed)"), "stretches")
+
+    unsure = judged.where("mixed").groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
+    texts = keyed.select("_row", text).where(maybe_in(unsure.select("row"))("_row")).join(unsure, F.col("_row") == unsure["row"])
+    single = texts.select("_row", text, F.struct("starts", "counts").alias("stretches")).mapInArrow(
+        lambda batches: hash_rows(
+            batches,
+            lambda data, found: windows_in(data, *(np.array(found[c].as_py(), np.int64) for c in ("starts", "counts")), length),
+        ),
+        PLACES,
     )
-    found = kept_table(repeats.groupBy("row").agg(F.collect_list("span").alias("spans")), "repeats")
+    span = F.shiftleft("start", 32) + F.col("windows") + (length - 1)
+    spans = judged.where("repeats").groupBy("row").agg(F.collect_list(span).alias("spans"))
+    alone = repeated_places(single).select("row", F.transform("places", lambda p: F.shiftleft(p.cast("long"), 32) + length).alias("spans"))
+    found = kept_table(spans.union(alone).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeats")
     return cut_rows(keyed, found, text, ADDED, lambda value, spans: cut_bytes(value, spans, length))

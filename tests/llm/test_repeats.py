@@ -8,12 +8,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from feedline.llm import suffixes
 from feedline.llm.passages import remove_repeated_passages
-from feedline.llm.suffixes import maximal_repeats, remove_repeated_bytes
+from feedline.llm.suffixes import remove_repeated_bytes
 from feedline.llm.words import window_hashes
-from tests.llm.corpus import shared_texts, table
+from tests.llm.corpus import prose, shared_texts, table
 
 
 def brute(units: list, length: int) -> list[list[bool]]:
@@ -81,21 +83,21 @@ def test_rows_that_repeat_an_id(spark):
     assert all(r.n_removed > 500 for r in remove_repeated_bytes(docs).collect())
 
 
-def test_maximal_repeats_list_every_occurrence():
+def test_a_common_string_in_different_texts_makes_no_large_group():
+    """Whether the string is shorter than a window or longer, and whatever stands around it."""
     rng = random.Random(5)
-    for _ in range(60):
-        text = "".join(rng.choice("ab") for _ in range(40)).encode()
-        places = list(range(len(text)))
-        before = [-1 if p == 0 else text[p - 1] for p in places]
-        found = {(size, frozenset(members)) for size, members in maximal_repeats([text[p:] for p in places], before, 3)}
-        expected = set()
-        for size in range(3, len(text)):
-            groups: dict[bytes, list[int]] = {}
-            for p in places[: len(text) - size + 1]:
-                groups.setdefault(text[p : p + size], []).append(p)
-            for members in groups.values():
-                after = {text[p + size : p + size + 1] or p for p in members}
-                left = {before[p] for p in members}
-                if len(members) > 1 and len(after) > 1 and (len(left) > 1 or -1 in left):
-                    expected.add((size, frozenset(members)))
-        assert found == expected
+    for size in (10, 50, 90, 150):
+        common = prose(rng, size)
+        texts = [prose(rng, 120) + common + prose(rng, 120) for _ in range(100)]
+        marks = [suffixes.anchor_runs(t.encode(), 400)[1] for t in texts]
+        batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(texts), pa.array(marks)], ["row", "text", "places"])
+        keys = [k for b in suffixes.stretch_rows(iter([batch]), 400) for k in b.column(0).to_pylist()]
+        assert len(keys) == len(set(keys)) > 100
+
+
+def test_stretches_hold_every_window_once():
+    rng = random.Random(5)
+    for text in (rng.randbytes(3000), b"x" * 900, b"abc" * 400 + rng.randbytes(500), rng.randbytes(400)):
+        cores, _, starts, counts = suffixes.stretches(text, suffixes.anchor_runs(text, 400)[1], 400)
+        assert suffixes.ranges(starts, counts).tolist() == list(range(len(text) - 399))
+        assert len(cores) == len(counts) and counts.max() <= suffixes.STRETCH
