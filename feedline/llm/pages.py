@@ -41,10 +41,13 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements without text of their own, and elements whose content is never text to read.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("head iframe noscript object script select style svg template textarea title".split())
+VOID = frozenset("area base head br col embed hr img input link meta param source track wbr".split())
+SILENT = frozenset("iframe noscript object script select style svg template textarea title".split())
+#: Of those, the ones whose content is no markup: without an end tag they take the rest of the page.
+RAW = frozenset("script style textarea title".split())
 #: Tags that name a role. The words also count as parts of classes, ids and ARIA roles.
 MAIN_TAGS = frozenset("article main".split())
+MAIN_WORDS = frozenset("article content contents entry main maincontent post story".split())
 OTHER_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor subscribe widget".split()
@@ -55,11 +58,24 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _SPACE = re.compile(r"\s+")
 
 
+def silent_ends(html: str, tag: str) -> dict[int, int]:
+    """Where each element of that name ends, by the end of its start tag.
+    Elements without an end tag are left out."""
+    open_tags, ends = [], {}
+    for found in re.finditer(rf"<(/?){tag}(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", html, re.IGNORECASE):
+        if not found[1]:
+            open_tags += [] if found[2].endswith("/") else [found.end()]
+        elif open_tags:
+            ends[open_tags.pop()] = found.end()
+    return ends
+
+
 def blocks_of(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
     """The text blocks of a page, each with the names of the tags around it.
 
     References are decoded and white space becomes one space. Tags that are
-    never closed end with the element around them.
+    never closed end with the element around them. The head needs no end, as
+    its elements are silent themselves.
     """
     blocks: list[tuple[str, tuple[str, ...]]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -72,6 +88,7 @@ def blocks_of(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
             blocks.append((text, tuple(name for _, names in stack for name in names)))
 
     html, at = html or "", 0
+    ends: dict[str, dict[int, int]] = {}
     while True:
         found = _TOKEN.search(html, at)
         parts.append(html[at : found.start() if found else len(html)])
@@ -92,7 +109,12 @@ def blocks_of(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
                     del stack[depth:]
                     break
             continue
-        if tag in SILENT:
+        if tag in SILENT and tag not in RAW:
+            if tag not in ends:
+                ends[tag] = silent_ends(html, tag)
+            at = ends[tag].get(at, at)
+            continue
+        if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue

@@ -42,6 +42,12 @@ def page(rng: random.Random, body: str) -> str:
     )
 
 
+def test_elements_without_an_end_hide_no_text():
+    for start in ("<head><meta charset=utf-8><title>no</title><body>", "<svg/>", "<svg class='a' />", "<svg>", "<object>", "<head><style>no</style>"):
+        found = pages.blocks_of(f"{start}<p>one</p><svg><g><svg/>no</g></svg><p>two<script>no")
+        assert [text for text, _ in found] == ["one", "two"], start
+
+
 def test_main_text_of_pages(spark):
     rng = random.Random(6)
     htmls, expected = [], []
