@@ -1,8 +1,7 @@
 """Extract the main text of web pages with a recurrent block labeller.
 
 A page is cut into blocks of text at block-level tags. Each block becomes a
-vector: hashed names and classes of the tags around it, hashed words, and its
-length. A bidirectional LSTM, written in numpy, reads all blocks of a page in
+vector: names and classes of the tags around it, hashed words, and its length. A bidirectional LSTM, written in numpy, reads all blocks of a page in
 order, so that what stands around a block counts, and says which belong to the
 main text.
 
@@ -13,11 +12,11 @@ role; the labeller learns from them how the other blocks look.
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html import unescape
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,9 +27,10 @@ from feedline.llm.words import text_bytes, word_hashes
 
 #: Pages that the labeller is trained on, at most, and the most blocks one of them may have.
 SAMPLE = 200
-SAMPLE_BLOCKS = 64
-PATH_SLOTS, WORD_SLOTS = 48, 16
-INPUTS = PATH_SLOTS + WORD_SLOTS + 2
+STRETCH_BLOCKS = 64
+WORD_SLOTS = 16
+#: Numbers for a block besides those for the names around it.
+INPUTS = WORD_SLOTS + 2
 HIDDEN = 12
 STEPS = 80
 #: Pages whose blocks are read together, when they have about equally many.
@@ -47,7 +47,6 @@ SILENT = frozenset("iframe noscript object script select style svg template text
 RAW = frozenset("script style textarea title".split())
 #: Tags that name a role. The words also count as parts of classes, ids and ARIA roles.
 MAIN_TAGS = frozenset("article main".split())
-MAIN_WORDS = frozenset("article content contents entry main maincontent post story".split())
 OTHER_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor subscribe widget".split()
@@ -128,27 +127,21 @@ def blocks_of(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
     return blocks
 
 
-def taught(names: tuple[str, ...]) -> float:
-    """What the tags around a block say: 1 main text, 0 other text, NaN unknown."""
-    if any(n in OTHER_TAGS or n[0] == "." and n[1:] in OTHER_WORDS for n in names):
-        return 0.0
-    return 1.0 if any(n in MAIN_TAGS for n in names) else np.nan
-
-
-@lru_cache(maxsize=10_000)
-def path_slot(name: str) -> int:
-    return crc32(name.encode("utf-8", "surrogatepass")) % PATH_SLOTS
+def taught(blocks: list[tuple[str, tuple[str, ...]]]) -> np.ndarray:
+    """What is known about a page's blocks: 1 main text, 0 other text, NaN unknown."""
+    side = np.array([any(n in OTHER_TAGS or n[0] == "." and n[1:] in OTHER_WORDS for n in names) for _, names in blocks], bool)
+    main = np.array([any(n in MAIN_TAGS for n in names) for _, names in blocks], bool)
+    return np.where(side, 0, np.where(main, 1, np.nan)).astype(np.float32)
 
 
 def vectors(blocks: list[tuple[str, tuple[str, ...]]]) -> np.ndarray:
     """One row of ``INPUTS`` numbers for each block."""
     rows = np.zeros((len(blocks), INPUTS), np.float32)
-    for row, (text, names) in zip(rows, blocks):
-        row[[path_slot(name) for name in names]] = 1
+    for row, (text, _) in zip(rows, blocks):
         words = word_hashes(text_bytes(text).split())
         if len(words):
             counts = np.bincount((words >> np.uint64(32)) % np.uint64(WORD_SLOTS), minlength=WORD_SLOTS)
-            row[PATH_SLOTS : PATH_SLOTS + WORD_SLOTS] = counts / len(words)
+            row[:WORD_SLOTS] = counts / len(words)
         row[-2:] = np.log1p(len(words)) / 5, 1
     return rows
 
@@ -161,35 +154,40 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 class Labeller:
     """Weights of two LSTMs, one for each direction, and of the output."""
 
-    gates: list[np.ndarray]  # each (INPUTS + HIDDEN, 4 * HIDDEN)
+    gates: list[np.ndarray]  # each (INPUTS + names + HIDDEN, 4 * HIDDEN)
     output: np.ndarray  # 2 * HIDDEN + 1
+    names: dict[str, int]  # the input of each known name; others count as absent
 
     @classmethod
-    def new(cls, seed: int = 1) -> Labeller:
+    def new(cls, names: tuple[str, ...] = (), seed: int = 1) -> Labeller:
         rng = np.random.default_rng(seed)
-        gates = [rng.normal(0, 0.15, (INPUTS + HIDDEN, 4 * HIDDEN)).astype(np.float32) for _ in range(2)]
-        return cls(gates, rng.normal(0, 0.15, 2 * HIDDEN + 1).astype(np.float32))
+        gates = [rng.normal(0, 0.15, (INPUTS + len(names) + HIDDEN, 4 * HIDDEN)).astype(np.float32) for _ in range(2)]
+        return cls(gates, rng.normal(0, 0.15, 2 * HIDDEN + 1).astype(np.float32), {n: INPUTS + k for k, n in enumerate(names)})
 
     def read(self, inputs: np.ndarray, there: np.ndarray, gates: np.ndarray, kept: list | None = None) -> np.ndarray:
-        """Hidden states (time, page, HIDDEN) for inputs (time, page, INPUTS).
+        """Hidden states (time, page, HIDDEN) for what the inputs add to the gates.
         Places beyond a page's end (``there`` is 0) leave its state at zero."""
         h = c = np.zeros((inputs.shape[1], HIDDEN), np.float32)
         states = np.zeros((*inputs.shape[:2], HIDDEN), np.float32)
         for t in range(len(inputs)):
-            joined = np.concatenate([inputs[t], h], axis=1)
-            pre = joined @ gates
+            before = h
+            pre = inputs[t] + h @ gates[-HIDDEN:]
             i, f, o = (sigmoid(pre[:, k * HIDDEN : (k + 1) * HIDDEN]) for k in range(3))
             g = np.tanh(pre[:, 3 * HIDDEN :])
             old, c = c, (f * c + i * g) * there[t, :, None]
             h = o * np.tanh(c)
             states[t] = h
             if kept is not None:
-                kept.append((joined, i, f, o, g, old, c))
+                kept.append((before, i, f, o, g, old, c))
         return states
 
     def states(self, inputs: np.ndarray, there: np.ndarray, kept: tuple = (None, None)) -> np.ndarray:
-        forward = self.read(inputs, there, self.gates[0], kept[0])
-        backward = self.read(inputs[::-1], there[::-1], self.gates[1], kept[1])[::-1]
+        return self.both([inputs @ g[:-HIDDEN] for g in self.gates], there, kept)
+
+    def both(self, added: list[np.ndarray], there: np.ndarray, kept: tuple = (None, None)) -> np.ndarray:
+        """The states of both directions, and a 1, for each block."""
+        forward = self.read(added[0], there, self.gates[0], kept[0])
+        backward = self.read(added[1][::-1], there[::-1], self.gates[1], kept[1])[::-1]
         return np.concatenate([forward, backward, np.ones((*there.shape, 1), np.float32)], axis=2)
 
     def step(self, inputs: np.ndarray, there: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
@@ -201,52 +199,76 @@ class Labeller:
         found = [np.zeros_like(g) for g in self.gates]
         for side in range(2):
             outer = error[..., None] * self.output[side * HIDDEN : (side + 1) * HIDDEN]
-            outer, mask = (outer, there) if side == 0 else (outer[::-1], there[::-1])
+            outer, mask, read = (outer, there, inputs) if side == 0 else (outer[::-1], there[::-1], inputs[::-1])
             dh = dc = np.zeros((inputs.shape[1], HIDDEN), np.float32)
             for t in range(len(inputs) - 1, -1, -1):
-                joined, i, f, o, g, old, c = kept[side][t]
+                before, i, f, o, g, old, c = kept[side][t]
                 dh = dh + outer[t]
                 tanh = np.tanh(c)
                 dc = (dc + dh * o * (1 - tanh**2)) * mask[t, :, None]
                 pre = np.concatenate(
                     [dc * g * i * (1 - i), dc * old * f * (1 - f), dh * tanh * o * (1 - o), dc * i * (1 - g**2)], axis=1
                 )
-                found[side] += joined.T @ pre
-                dh, dc = (pre @ self.gates[side].T)[:, INPUTS:], dc * f
+                found[side] += np.concatenate([read[t], before], axis=1).T @ pre
+                dh, dc = pre @ self.gates[side][-HIDDEN:].T, dc * f
         return [*found, np.einsum("tp,tph->h", error, states)]
 
-    def main_blocks(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """For each page's block vectors, which blocks are main text."""
+    def main_blocks(self, pages: list[list[tuple[str, tuple[str, ...]]]]) -> list[np.ndarray]:
+        """For each page's blocks, which are main text."""
         found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted(range(len(pages)), key=lambda k: len(pages[k]))
         for at in range(0, len(order), BATCH):
             part = order[at : at + BATCH]
-            inputs, there = padded([pages[k] for k in part])
-            scores = self.states(inputs, there) @ self.output
+            inputs, there = padded([vectors(pages[k]) for k in part])
+            added = [inputs @ g[:INPUTS] for g in self.gates]
+            # Many blocks stand in the same tags, whose weights are added up once.
+            sums: dict[tuple[str, ...], list[np.ndarray]] = {}
+            for n, k in enumerate(part):
+                for t, (_, names) in enumerate(pages[k]):
+                    if names not in sums:
+                        known = sorted({self.names[name] for name in names if name in self.names})
+                        sums[names] = [g[known].sum(axis=0) for g in self.gates]
+                    for side in range(2):
+                        added[side][t, n] += sums[names][side]
+            scores = self.both(added, there) @ self.output
             for n, k in enumerate(part):
                 found[k] = scores[: len(pages[k]), n] > 0
         return found
 
 
 def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Block vectors of several pages as (time, page, INPUTS), and which are real."""
+    """Block vectors of several pages as (time, page, numbers), and which are real."""
     size = max(map(len, pages))
-    inputs, there = np.zeros((size, len(pages), INPUTS), np.float32), np.zeros((size, len(pages)), np.float32)
+    inputs, there = np.zeros((size, len(pages), pages[0].shape[1]), np.float32), np.zeros((size, len(pages)), np.float32)
     for n, page in enumerate(pages):
         inputs[: len(page), n], there[: len(page), n] = page, 1
     return inputs, there
 
 
-def train(pages: list[str]) -> Labeller:
-    """A labeller fitted to what ``taught`` says about the blocks of ``pages``."""
-    model = Labeller.new()
-    cut = [b for b in map(blocks_of, pages) if 0 < len(b) <= SAMPLE_BLOCKS]
-    if not cut:
-        return model
-    inputs, there = padded([vectors(b) for b in cut])
+def lessons(html: str | None) -> list[tuple[np.ndarray, list[tuple[str, ...]], np.ndarray]]:
+    """A page to learn from: vectors, names around the blocks, and what is ``taught``."""
+    blocks = blocks_of(html)
+    targets = taught(blocks)
+    if not 0 < len(blocks) <= STRETCH_BLOCKS:
+        return []
+    return [(vectors(blocks), [names for _, names in blocks], targets)]
+
+
+def train(stretches: list[tuple[np.ndarray, list[tuple[str, ...]], np.ndarray]]) -> Labeller:
+    """A labeller fitted to ``lessons``."""
+    if not stretches:
+        return Labeller.new()
+    seen = Counter(name for _, paths, _ in stretches for name in {n for names in paths for n in names})
+    model = Labeller.new(tuple(sorted(n for n, count in seen.items() if count > 1)))
+    wide = []
+    for numbers, paths, _ in stretches:
+        wide.append(np.pad(numbers, ((0, 0), (0, len(model.names)))))
+        for row, names in zip(wide[-1], paths):
+            row[[model.names[n] for n in names if n in model.names]] = 1
+    inputs, there = padded(wide)
     targets = np.full(there.shape, np.nan, np.float32)
-    for n, blocks in enumerate(cut):
-        targets[: len(blocks), n] = [taught(names) for _, names in blocks]
+    for n, (*_, known) in enumerate(stretches):
+        targets[: len(known), n] = known
     values = [*model.gates, model.output]
     slopes, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, STEPS + 1):  # Adam
@@ -258,10 +280,16 @@ def train(pages: list[str]) -> Labeller:
 
 
 def fit(pages: DataFrame, page_id: str = "page_id", html: str = "html") -> Labeller:
-    """Train on at most ``SAMPLE`` pages, chosen by their ids alone."""
-    short = pages.where(F.length(html) < 100_000)
-    rows = short.orderBy(F.xxhash64(page_id), page_id).select(html).limit(SAMPLE).collect()
-    return train([r[0] for r in rows])
+    """Train on at most ``SAMPLE`` pages, chosen by their ids alone. Without
+    any page there is nothing to label, and the labeller stays untrained."""
+
+    @F.pandas_udf("binary")
+    def cut(values: pd.Series) -> pd.Series:
+        return pd.Series([pickle.dumps(lessons(v)) for v in values], dtype=object)
+
+    some = pages.where(F.length(html) > 0).orderBy(F.xxhash64(page_id), page_id).select(html).limit(SAMPLE)
+    rows = some.select(cut(html)).collect()
+    return train([part for r in rows for part in pickle.loads(r[0])]) if rows else Labeller.new()
 
 
 def with_main_text(pages: DataFrame, model: Labeller, name: str = "text", html: str = "html") -> DataFrame:
@@ -275,7 +303,7 @@ def with_main_text(pages: DataFrame, model: Labeller, name: str = "text", html:
         texts: list[str] = []
         for at in range(0, len(values), 1000):
             cut = [blocks_of(p) for p in values.iloc[at : at + 1000]]
-            chosen = shared.value.main_blocks([vectors(b) for b in cut])
+            chosen = shared.value.main_blocks(cut)
             texts += ["\n".join(text for (text, _), main in zip(b, m) if main) for b, m in zip(cut, chosen)]
         return pd.Series(texts, dtype=object)
 

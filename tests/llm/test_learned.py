@@ -64,6 +64,30 @@ def test_main_text_of_pages(spark):
     assert pages.with_main_text(found.limit(0), pages.fit(found.limit(0))).count() == 0
 
 
+def learned(htmls: list[str]) -> list[list[str]]:
+    """The main blocks of each page, by a labeller trained on all of them."""
+    model = pages.train([part for html in htmls for part in pages.lessons(html)])
+    cut = [pages.blocks_of(html) for html in htmls]
+    return [[text for (text, _), main in zip(b, m) if main] for b, m in zip(cut, model.main_blocks(cut))]
+
+
+def test_lists_and_adverts_inside_articles():
+    """Lists, tables and captions stay; adverts and menus in the same place go."""
+    rng = random.Random(9)
+    htmls, expected = [], []
+    for _ in range(60):
+        words = [" ".join(prose(rng, 6).split()) for _ in range(7)]
+        parts = [
+            (True, f"<p>{words[0]}</p>"), (True, f"<ul><li>{words[1]}</ul>"), (False, f"<ul class=ad><li>{words[2]}</ul>"),
+            (True, f"<table><tr><th>{words[3]}</table>"), (True, f"<figure><figcaption>{words[4]}</figcaption></figure>"),
+            (False, f"<nav><ol><li>{words[5]}</ol></nav>"), (True, f"<blockquote>{words[6]}</blockquote>"),
+        ]
+        order = rng.sample(range(7), 7)
+        htmls.append(page(rng, "<article>" + "".join(parts[k][1] for k in order) + "</article>"))
+        expected.append([words[k] for k in order if parts[k][0]])
+    assert learned(htmls) == expected
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     model = pages.Labeller.new()
