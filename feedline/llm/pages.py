@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from feedline.llm.words import text_bytes, word_hashes
 
-#: Pages that the labeller is trained on, at most, and the most blocks one of them may have.
+#: Pages that the labeller is trained on, at most; how many stretches of each, and their most blocks.
 SAMPLE = 200
+STRETCHES = 4
 STRETCH_BLOCKS = 64
 WORD_SLOTS = 16
 #: Numbers for a block besides those for the names around it.
@@ -246,18 +247,26 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def lessons(html: str | None) -> list[tuple[np.ndarray, list[tuple[str, ...]], np.ndarray]]:
-    """A page to learn from: vectors, names around the blocks, and what is ``taught``."""
+    """Stretches of a page to learn from: vectors, names around the blocks, and
+    what is ``taught``. Of a long page, some with main text and some without."""
     blocks = blocks_of(html)
     targets = taught(blocks)
-    if not 0 < len(blocks) <= STRETCH_BLOCKS:
-        return []
-    return [(vectors(blocks), [names for _, names in blocks], targets)]
+    starts = range(0, len(blocks), STRETCH_BLOCKS)
+    main = [k for k in starts if (targets[k : k + STRETCH_BLOCKS] == 1).any()]
+    rest = [k for k in starts if k not in set(main)]
+    half = STRETCHES // 2
+    chosen = []
+    for part, other in ((main, rest), (rest, main)):
+        most = max(half, STRETCHES - len(other))
+        chosen += [part[k] for k in sorted({round(x) for x in np.linspace(0, len(part) - 1, min(most, len(part)))})]
+    cuts = [slice(k, k + STRETCH_BLOCKS) for k in sorted(chosen)]
+    return [(vectors(blocks[c]), [names for _, names in blocks[c]], targets[c]) for c in cuts]
 
 
 def train(stretches: list[tuple[np.ndarray, list[tuple[str, ...]], np.ndarray]]) -> Labeller:
-    """A labeller fitted to ``lessons``."""
-    if not stretches:
-        return Labeller.new()
+    """A labeller fitted to ``lessons``. It fails if they show no main text."""
+    if not any((known == 1).any() for *_, known in stretches):
+        raise ValueError("no main text to learn from in the sampled pages")
     seen = Counter(name for _, paths, _ in stretches for name in {n for names in paths for n in names})
     model = Labeller.new(tuple(sorted(n for n, count in seen.items() if count > 1)))
     wide = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from feedline.llm import neighbours, pages, queries
@@ -71,6 +72,15 @@ def learned(htmls: list[str]) -> list[list[str]]:
     return [[text for (text, _), main in zip(b, m) if main] for b, m in zip(cut, model.main_blocks(cut))]
 
 
+def test_long_pages_teach_too():
+    rng = random.Random(7)
+    menu = "".join(f"<li>item {k}" for k in range(90))
+    texts = [[" ".join(prose(rng, 30).split()) for _ in range(3)] for _ in range(40)]
+    assert learned([page(rng, f"<nav><ul>{menu}</ul></nav><article><p>{'<p>'.join(t)}</article>") for t in texts]) == texts
+    with pytest.raises(ValueError, match="no main text"):
+        learned(["<nav>menu</nav>"] * 5)
+
+
 def test_lists_and_adverts_inside_articles():
     """Lists, tables and captions stay; adverts and menus in the same place go."""
     rng = random.Random(9)
