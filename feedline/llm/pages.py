@@ -29,6 +29,8 @@ from feedline.llm.words import text_bytes, word_hashes
 SAMPLE = 200
 STRETCHES = 4
 STRETCH_BLOCKS = 64
+#: Words in a block that is running text, whatever stands around it.
+LONG = 20
 WORD_SLOTS = 16
 #: Numbers for a block besides those for the names around it.
 INPUTS = WORD_SLOTS + 2
@@ -48,6 +50,7 @@ SILENT = frozenset("iframe noscript object script select style svg template text
 RAW = frozenset("script style textarea title".split())
 #: Tags that name a role. The words also count as parts of classes, ids and ARIA roles.
 MAIN_TAGS = frozenset("article main".split())
+MAIN_WORDS = frozenset("article content contents entry main maincontent post story".split())
 OTHER_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor subscribe widget".split()
@@ -129,9 +132,18 @@ def blocks_of(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
 
 
 def taught(blocks: list[tuple[str, tuple[str, ...]]]) -> np.ndarray:
-    """What is known about a page's blocks: 1 main text, 0 other text, NaN unknown."""
+    """What is known about a page's blocks: 1 main text, 0 other text, NaN unknown.
+
+    Names around a block decide. If no name on the page marks main text, long
+    running text outside the named side areas does, with what stands between.
+    """
     side = np.array([any(n in OTHER_TAGS or n[0] == "." and n[1:] in OTHER_WORDS for n in names) for _, names in blocks], bool)
-    main = np.array([any(n in MAIN_TAGS for n in names) for _, names in blocks], bool)
+    main = np.array([any(n in MAIN_TAGS or n[0] == "." and n[1:] in MAIN_WORDS for n in names) for _, names in blocks], bool)
+    if not (main & ~side).any():
+        long = np.flatnonzero([not s and len(text.split()) >= LONG for s, (text, _) in zip(side, blocks)])
+        if len(long):
+            main[long[0] : long[-1] + 1] = True
+            main[long[0] - 1 : long[0]] |= long[0] > 0 and blocks[long[0] - 1][1][-1:] in (("h1",), ("h2",))
     return np.where(side, 0, np.where(main, 1, np.nan)).astype(np.float32)
 
 

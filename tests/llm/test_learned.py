@@ -81,6 +81,13 @@ def test_long_pages_teach_too():
         learned(["<nav>menu</nav>"] * 5)
 
 
+@pytest.mark.parametrize("start", ["<div role=main>", "<div id=content>", "<div class='x1'>"])
+def test_articles_without_article_tags(start):
+    rng = random.Random(8)
+    texts = [[" ".join(prose(rng, 30).split()) for _ in range(4)] for _ in range(40)]
+    assert learned([page(rng, f"{start}<p>{'<p>'.join(t)}</div>") for t in texts]) == texts
+
+
 def test_lists_and_adverts_inside_articles():
     """Lists, tables and captions stay; adverts and menus in the same place go."""
     rng = random.Random(9)
