@@ -184,7 +184,7 @@ def links_in(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndar
         part = np.zeros((len(sets), width), np.float32)
         part[owner[a:b], member[a:b] - low] = 1
         common += part @ part.T
-    linked = common * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :]).astype(np.float64)
+    linked = common.astype(np.float64) * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :]).astype(np.float64)
     if sides.any() and not sides.all():
         linked &= sides[:, None] != sides[None, :]
     np.fill_diagonal(linked, False)
