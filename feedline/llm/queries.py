@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import benchmark, chat, jaccard, neighbours, packing, pages, passages, repetition, suffixes, tokenstore
+from feedline.llm import benchmark, chat, jaccard, manifest, neighbours, packing, pages, passages, repetition, suffixes, tokenstore, whitening
 from feedline.llm.encoding import tokenizer_file
 from feedline.session import job_dir
 from feedline.sources.tables import read_table
@@ -108,3 +108,27 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = read_table(spark, tables_dir, "pages")
     texts = pages.with_main_text(found, pages.fit(found))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against the root of all documents.
+
+    To show that a proof finds changes, the documents whose id has a checksum
+    that 7 divides are checked with one character more than they have.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    other = F.when(changed, manifest.row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text"))
+    docs = read_table(spark, tables_dir, "documents").select(*columns, other.alias("changed_leaf"))
+    found = manifest.with_proofs(docs, columns)
+    root = manifest.folded(F.coalesce("changed_leaf", "leaf"), "proof")
+    found = found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest("proof").alias("proof_sha256"), root.alias("folded_root")
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 directions in which embeddings vary most."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
