@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import benchmark, chat, jaccard, manifest, neighbours, packing, pages, passages, repetition, suffixes, tokenstore, whitening
+from feedline.llm import benchmark, chat, jaccard, licenses, manifest, neighbours, packing, pages, passages, repetition, suffixes, tokenstore, whitening
 from feedline.llm.encoding import tokenizer_file
 from feedline.session import job_dir
 from feedline.sources.tables import read_table
@@ -132,3 +132,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along the 32 directions in which embeddings vary most."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names, and where."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licenses.with_licenses(docs).drop("text").withColumnRenamed("license_score", "score")
