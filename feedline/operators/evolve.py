@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from feedline.contract import METADATA_COLUMNS, TYPE_NAMES, type_name
 
-NAME_PATTERN = "^[a-z][a-z0-9_]*$"
+NAME_PATTERN = "[a-z][a-z0-9_]*"
 ACTIONS = ("add", "delete")
 
 
@@ -64,7 +64,7 @@ def change_reason(fields: list[tuple[str, str]], change: Change) -> str | None:
     names = [n for n, _ in fields]
     if change.action not in ACTIONS:
         return "bad_action"
-    if not re.fullmatch(NAME_PATTERN[1:-1], change.column):
+    if not re.fullmatch(NAME_PATTERN, change.column):
         return "bad_name"
     if change.column in METADATA_COLUMNS:
         return "reserved"
@@ -128,7 +128,7 @@ def _step(state: Column, change: Column) -> Column:
     spark_type, after = change["spark_type"], change["after_column"]
     reason = (
         F.when(~F.coalesce(action.isin(*ACTIONS), F.lit(False)), F.lit("bad_action"))
-        .when(~F.coalesce(name.rlike(NAME_PATTERN + r"(?!\n)"), F.lit(False)), F.lit("bad_name"))
+        .when(~F.coalesce(name.rlike(rf"^{NAME_PATTERN}\z"), F.lit(False)), F.lit("bad_name"))
         .when(name.isin(*METADATA_COLUMNS), F.lit("reserved"))
         .when((action == "add") & F.array_contains(lowered, F.lower(name)), F.lit("exists"))
         .when((action == "delete") & ~F.array_contains(names, name), F.lit("unknown"))

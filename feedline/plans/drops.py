@@ -99,9 +99,9 @@ def empty_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reasons an upload is never read by name, or read under a wrong date.
-_TEMPLATE = r"^sns_advertisement_[0-9]{8}\.csv$"
-_TEMPLATE_ANY_CASE = r"(?i)^sns_advertisement_[0-9]{8}\.csv$"
-_TEMPLATE_MORE_DIGITS = r"^sns_advertisement_[0-9]{9,}\.csv$"
+_TEMPLATE = r"^sns_advertisement_[0-9]{8}\.csv\z"
+_TEMPLATE_ANY_CASE = r"(?i)^sns_advertisement_[0-9]{8}\.csv\z"
+_TEMPLATE_MORE_DIGITS = r"^sns_advertisement_[0-9]{9,}\.csv\z"
 
 
 def misnamed_reason(object_key: Column) -> Column:
@@ -378,7 +378,7 @@ def missing_drop_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     published = drops.current_drops(uploads.select(*drops.UPLOAD_COLUMNS), contract).select("bucket", PARTITION_COLUMN)
     # What each bucket holds for a date, in one aggregation over names.
-    hidden_key = F.regexp_extract("object_key", r"^_([0-9]{8})\.csv$", 1)
+    hidden_key = F.regexp_extract("object_key", r"^_([0-9]{8})\.csv\z", 1)
     hidden_day = F.when(hidden_key != "", parse_date_key(hidden_key))
     kinds = (
         names.select("bucket", F.coalesce(drop_date_of("object_key"), hidden_day).alias(PARTITION_COLUMN), hidden_day.isNotNull().alias("_hidden"))

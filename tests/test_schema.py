@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedline.contract import VIDEO_ADS, load_contract, published_schema
-from feedline.operators.evolve import Change, ChangesetError, apply_changeset, evolve_frame
+from feedline.operators.evolve import Change, ChangesetError, apply_changeset, contract_array, evolve_frame, fold_changes
 from feedline.plans import schema
 from feedline.sinks.tables import current_version
 from tests.compare import assert_same, rows_of
@@ -75,6 +75,7 @@ def test_reasons_in_order():
         (Change("add", "Likes", "LongType"), "bad_name"),
         (Change("add", "likes", "LongType"), "exists"),
         (Change("delete", "Likes"), "bad_name"),
+        (Change("add", "x\n", "LongType"), "bad_name"),
         (Change("delete", "comments"), "unknown"),
         (Change("add", "x", "VarcharType(20)"), "bad_type"),
         (Change("add", "x", "LongType", "view_count"), "bad_anchor"),
@@ -85,6 +86,15 @@ def test_reasons_in_order():
         assert err.value.reason == reason, change
 
 
+def test_names_that_end_in_a_line_break_are_rejected(spark):
+    names = ["x" + end for end in ("\n", "\r", "\r\n", "\u0085", "\u2028", "")]
+    rows = [(n, [(1, "add", name, "LongType", None)]) for n, name in enumerate(names)]
+    change = "struct<change_id:bigint,action:string,column_name:string,spark_type:string,after_column:string>"
+    sets = spark.createDataFrame(rows, f"n int, changes array<{change}>")
+    found = sets.select("n", fold_changes(contract_array(VIDEO_ADS), F.col("changes"))["reason"]).collect()
+    assert dict(tuple(r) for r in found) == {**dict.fromkeys(range(5), "bad_name"), 5: None}
+
+
 def test_add_then_delete_is_identity(spark):
     df = spark.read.parquet(f"{data('odd')}/video_ads.parquet")
     added = apply_changeset(VIDEO_ADS, [Change("add", "comment_count", "LongType", "likes")])
