@@ -18,7 +18,9 @@ Rules:
 * an empty field is null;
 * a bigint is an optional sign and ASCII digits within 64 bits;
 * a double is decimal or exponent form, or NaN, Inf, Infinity, optionally
-  signed and surrounded by white space.
+  signed and surrounded by white space;
+* a boolean is ``true`` or ``false`` in any case, a date ``yyyy-MM-dd``, a
+  timestamp ``yyyy-MM-dd HH:mm:ss`` in UTC.
 
 A field that does not parse as its column's type becomes null on its own;
 the rest of the record stays.
@@ -48,6 +50,8 @@ LONG_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = (
     r"^\s*[+-]?(?:(?i:nan|inf|infinity)|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 )
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -98,6 +102,12 @@ def typed(field: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         trimmed = F.regexp_replace(present, r"^\s+|\s+\z", "")
         return F.when(present.rlike(DOUBLE_PATTERN), trimmed.try_cast(data_type))
+    if isinstance(data_type, T.BooleanType):
+        return F.when(F.lower(present) == "true", True).when(F.lower(present) == "false", False)
+    if isinstance(data_type, T.DateType):
+        return F.when(present.rlike(DATE_PATTERN), present.try_cast(data_type))
+    if isinstance(data_type, T.TimestampType):
+        return F.when(present.rlike(TIMESTAMP_PATTERN), F.concat(present, F.lit("Z")).try_cast(data_type))
     return present.try_cast(data_type)
 
 

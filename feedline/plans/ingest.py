@@ -9,6 +9,7 @@ damages the table already published.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,11 @@ from feedline.contract import PARTITION_COLUMN, load_contract, published_schema
 from feedline.functions.dates import DROP_PREFIX, DROP_SUFFIX, HIDDEN_PREFIX
 from feedline.plans.runs import DUPLICATE_HEADER, HIDDEN_INPUT, KEY_INVALID, KEY_REQUIRED, NO_RECORDS, NOT_FOUND
 from feedline.session import job_dir, run_time_text
-from feedline.sinks.tables import read_published, replace_table
+from feedline.sinks.tables import publish_named, read_published, read_tables, replace_table, replace_tables
 from feedline.sources import drops
 
+log = logging.getLogger(__name__)
+
 
 class IngestError(RuntimeError):
     """A daily run that stops before publishing; the message names the cause."""
@@ -101,22 +104,22 @@ def ingest_daily_run(
 
 def default_daily_target(uploads: DataFrame, contract: T.StructType) -> tuple[str, str]:
     """A bucket and date key to run when none is given: the first bucket by
-    name and its latest date whose newest version is publishable."""
-    newest = drops.root_drops(uploads).groupBy("bucket", PARTITION_COLUMN).agg(
+    name and its latest date whose newest version is publishable.
+
+    Names alone give each bucket's newest versions; texts are read for one
+    bucket at a time, nearly always the first alone."""
+    named = drops.root_drops(uploads.select("file_id", "bucket", "object_key", "uploaded_at"))
+    newest = named.groupBy("bucket", PARTITION_COLUMN).agg(
         F.max(F.struct("uploaded_at", "file_id"))["file_id"].alias("file_id")
     )
-    versions = uploads.select(*drops.UPLOAD_COLUMNS).join(newest.select("file_id"), "file_id", "left_semi")
-    current = drops.current_drops(versions, contract)
-    row = (
-        current.groupBy("bucket")
-        .agg(F.max(PARTITION_COLUMN).alias("day"))
-        .orderBy("bucket")
-        .select("bucket", F.date_format("day", "yyyyMMdd").alias("key"))
-        .first()
-    )
-    if row is None:
-        raise IngestError("no publishable drop in any bucket")
-    return row.bucket, row.key
+    for (bucket,) in newest.select("bucket").distinct().orderBy("bucket").toLocalIterator():
+        own = uploads.where(F.col("bucket") == bucket)
+        versions = own.join(newest.where(F.col("bucket") == bucket).select("file_id"), "file_id", "left_semi")
+        parsed = drops.root_drops(drops.parse_uploads(versions.select("file_id", "object_key", "content")))
+        day = parsed.where(drops.publishable(parsed)).agg(F.max(PARTITION_COLUMN)).first()[0]
+        if day is not None:
+            return bucket, day.strftime("%Y%m%d")
+    raise IngestError("no publishable drop in any bucket")
 
 
 def ingest_daily(
@@ -151,27 +154,24 @@ def ingest_backfill(
     processed_at: str | None = None,
     table_root: str | None = None,
 ) -> DataFrame:
-    """Publish every raw bucket's history, one partition per date, in one
-    job: Parquet partitioned by bucket and date, so each bucket's folder is
-    its own table. Dates that are skipped, with the reason, are written next
-    to it as ``skipped``. Returns the published rows."""
+    """Publish every raw bucket's history in one job: a table for each
+    bucket (``published/bucket=<name>``) with one partition per date. Dates
+    that are skipped are written next to them as ``skipped``, with the reason.
+    Returns the published rows of all buckets."""
     from feedline.plans.drops import missing_drop_dates
 
     contract = load_contract(spark, tables_dir)
     uploads = drops.read_uploads(spark, tables_dir)
     table_root = table_root or job_dir(spark, "backfill")
     rows = backfill_rows(uploads, contract, processed_at or run_time_text())
-    version = replace_table(rows, f"{table_root}/published", partition_by=["bucket", PARTITION_COLUMN])
-    missing_drop_dates(spark, tables_dir).write.mode("error").parquet(f"{version}/_skipped")
-    schema = T.StructType([T.StructField("bucket", T.StringType())] + published_schema(contract).fields)
-    return read_published(spark, f"{table_root}/published", schema)
+    replace_tables(rows, f"{table_root}/published", "bucket", [PARTITION_COLUMN])
+    missing_drop_dates(spark, tables_dir).write.mode("overwrite").parquet(f"{table_root}/skipped")
+    return read_tables(spark, f"{table_root}/published", "bucket", published_schema(contract))
 
 
 def query_named_table(spark: SparkSession, tables_dir: str, database: str = "feed") -> DataFrame:
     """Publish every raw bucket's history as table ``video_advertisement`` of
     ``database`` and answer the saved top-ten query by that name."""
-    from feedline.sinks.tables import publish_named
-
     uploads = drops.read_uploads(spark, tables_dir)
     rows = backfill_rows(uploads, load_contract(spark, tables_dir), run_time_text())
     publish_named(rows, database, "video_advertisement", f"{job_dir(spark, 'named')}/video_advertisement", [PARTITION_COLUMN])
@@ -189,14 +189,19 @@ def ingest_daily_files(
     table_root: str,
     processed_at: str | None = None,
     bind: str = "name",
-) -> str:
+    database: str = "feed",
+    name: str = "video_advertisement",
+) -> int:
     """The daily job over real files: validate the key, find the date's file
     under ``raw_root``, read it against the contract, stamp it and replace the
-    table at ``table_root``; zero rows are refused. Returns the new version."""
+    table at ``table_root``, which SQL reads as ``database.name``. Zero rows
+    are refused. Returns the number of rows and logs it."""
     from feedline.operators.conform import stamp
     from feedline.sources.files import find_dated_file, read_csv
 
     day = validate_date_key(date_key)
     path = find_dated_file(spark, raw_root, date_key)
     rows = stamp(read_csv(spark, path, contract, bind=bind), day, processed_at or run_time_text())
-    return replace_table(rows, table_root, partition_by=[PARTITION_COLUMN], schema=published_schema(contract))
+    records = publish_named(rows, database, name, table_root, [PARTITION_COLUMN])
+    log.info("%s: %d records published as %s.%s", path, records, database, name)
+    return records

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.contract import PARTITION_COLUMN, contract_rows, load_contract, published_schema, type_name
+from feedline.contract import PARTITION_COLUMN, TYPE_NAMES, contract_rows, load_contract, published_schema, type_name
 from feedline.operators.evolve import Change, apply_changeset, contract_array, evolve_frame, fold_changes
 from feedline.session import job_dir
 from feedline.sinks.tables import path_exists, read_published, replace_table
@@ -99,6 +99,19 @@ def changeset_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _explode_contract(history.select("v.*"), "cols", ["version", "changeset_id"])
 
 
+def contract_versions(spark: SparkSession, tables_dir: str) -> list[tuple[int | None, T.StructType]]:
+    """Every contract version with the time from which it holds, as
+    microseconds since 1970 (None for the first). Versions are as few as the
+    requested changesets."""
+    times = _changesets(spark, tables_dir).select("changeset_id", F.unix_micros("requested_at").alias("since"))
+    rows = changeset_history(spark, tables_dir).join(times, "changeset_id", "left").orderBy("version", "position").collect()
+    since = {row.version: row.since for row in rows}
+    return [
+        (time, T.StructType([T.StructField(r.field_name, TYPE_NAMES[r.spark_type]) for r in rows if r.version == version]))
+        for version, time in since.items()
+    ]
+
+
 def contract_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of declared contracts compared column by column."""
     rows = contract_rows(read_table(spark, tables_dir, "contract_fields")).select(
