@@ -85,7 +85,7 @@ def write_tokens(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        encode = word_encoder(tokenizer).encode
+        encode = word_encoder(tokenizer).encode_column
         names = [c.split()[0] for c in BLOCKS.split(", ")]
         number = before = size = 0
         doc_ids: list = []
@@ -98,9 +98,9 @@ def write_tokens(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
         for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 doc_ids.append(key)
-                parts.append(np.append(encode(value.as_py()), np.uint32(end_id)))
+                parts.append(np.append(ids, np.uint32(end_id)))
                 size += len(parts[-1])
                 if size >= BLOCK_TOKENS:
                     yield close()

@@ -67,3 +67,22 @@ def test_empty_tables(spark):
     assert find_benchmark_text(table(spark, docs).limit(0), bench).count() == 0
     rows = find_benchmark_text(table(spark, docs), bench.limit(0)).collect()
     assert len(rows) == len(docs) and not any(r.hits for r in rows)
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(6)
+    item, clean = prose(rng, 30), prose(rng, 40)
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    rows = [(1, clean), (1, clean + item), (None, clean), (None, item), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(1, clean), (2, None), (None, clean)]
+    assert sorted(map(tuple, remove_benchmark_text(docs, bench).collect()), key=str) == kept
+
+
+def test_windows_across_stretches(spark):
+    rng = random.Random(8)
+    text = prose(rng, 3300, vocabulary=10**6)
+    parts = words(text)
+    bench = spark.createDataFrame([(k, " ".join(parts[at : at + 10])) for k, at in enumerate((0, 991, 1000, 1995, len(parts) - 10))], "item_id long, text string")
+    (row,) = find_benchmark_text(spark.createDataFrame([(1, text)], "doc_id long, text string"), bench).collect()
+    assert row.hits == [*range(10), *range(991, 1010), *range(1995, 2005), *range(len(parts) - 10, len(parts))]
