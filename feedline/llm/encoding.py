@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ KEPT_WORDS = 600_000
 KEPT_WORD_BYTES = 64
 #: Slots of the table that finds them: a power of two, well above their number.
 SLOTS = 1 << 20
+#: How long an unused encoder is kept.
+IDLE_SECONDS = 3
 #: Bytes of text that are looked up at once.
 CHUNK = 1 << 18
 #: Letters that no rule joins or splits, and what may follow them.
@@ -229,11 +232,27 @@ class WordEncoder:
             yield from self.encode_all(group)
 
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a file, made once per Python worker."""
+#: Encoders that no task uses just now, each with the timer that drops it.
+_idle: dict[str, tuple[WordEncoder, threading.Timer]] = {}
+
+
+@contextmanager
+def word_encoder(path: str) -> Iterator[WordEncoder]:
+    """An encoder for a file. The next task of this Python worker goes on with
+    it and the words it knows; after ``IDLE_SECONDS`` without one it's dropped,
+    so that it takes no memory from the steps that follow."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(path)
+    encoder, timer = _idle.pop(path, (None, None))
+    if timer:
+        timer.cancel()
+    encoder = encoder or WordEncoder(path)
+    try:
+        yield encoder
+    finally:
+        timer = threading.Timer(IDLE_SECONDS, _idle.pop, (path, None))
+        timer.daemon = True
+        _idle[path] = encoder, timer
+        timer.start()
 
 
 def vocabulary_size(path: str) -> int:

@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 from feedline.llm.storage import kept_table
 
 
+#: Rows that a task holds arrays for at once.
+PART_ROWS = 2000
+
+
+def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that takes much more memory
+    than the rows themselves."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(start, PART_ROWS)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, list[tuple]]]:
     """Neighbouring rows with the same first ``keys`` columns, for partitions
     that are sorted by them: the key and the rest of each row."""

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.llm.groups import connected_components, sorted_groups
+from feedline.llm.groups import connected_components, parts_of, sorted_groups
 from feedline.llm.repeats import maybe_in, row_key
 from feedline.llm.storage import kept_table
 from feedline.llm.words import text_bytes, window_hashes, word_hashes
@@ -132,7 +132,7 @@ def index_keys(members: np.ndarray, percent: int) -> np.ndarray:
 
 def set_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Each document's set size, a 128-bit print of the set, and its index keys."""
-    for batch in batches:
+    for batch in parts_of(batches):
         sets = [shingles(text.as_py(), n) for text in batch.column(1)]
         keys = [index_keys(s, percent).view(np.int64) for s in sets]
         prints = [[int(mixed(s, salt).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets] for salt in (5, 6)]
@@ -152,7 +152,7 @@ def key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row (key, doc, first) for each index key. Where documents of this
     batch share a key, only the first goes on to meet other batches; the others
     name it as ``first``, under a key of their own."""
-    for batch in batches:
+    for batch in parts_of(batches):
         lists = batch.column(1)
         keys = lists.flatten().to_numpy()
         docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -184,7 +184,9 @@ def links_in(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndar
         part = np.zeros((len(sets), width), np.float32)
         part[owner[a:b], member[a:b] - low] = 1
         common += part @ part.T
-    linked = common.astype(np.float64) * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :]).astype(np.float64)
+    linked = np.empty(common.shape, bool)
+    for row in range(len(sets)):  # in 64 bits, as the products are exact there
+        linked[row] = common[row].astype(np.int64) * (100 + percent) >= percent * (sizes[row] + sizes)
     if sides.any() and not sides.all():
         linked &= sides[:, None] != sides[None, :]
     np.fill_diagonal(linked, False)
@@ -199,7 +201,7 @@ def linked_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iter
         # Spread the smallest document of each linked group to all its members.
         nearest = docs.copy()
         while True:
-            spread = np.minimum(nearest, np.where(linked, nearest[None, :], np.iinfo(np.int64).max).min(axis=1))
+            spread = np.array([min(own, nearest[others].min(initial=own)) for own, others in zip(nearest, linked)])
             if (spread == nearest).all():
                 break
             nearest = spread

@@ -85,7 +85,6 @@ def write_tokens(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        encode = word_encoder(tokenizer).encode_column
         names = [c.split()[0] for c in BLOCKS.split(", ")]
         number = before = size = 0
         doc_ids: list = []
@@ -97,14 +96,15 @@ def write_tokens(
             types = [pa.int32()] * 3 + [pa.int64()] * 2 + [pa.list_(pa.int64())] * 2 + [pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
-        for batch in batches:
-            for key, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
-                doc_ids.append(key)
-                parts.append(np.append(ids, np.uint32(end_id)))
-                size += len(parts[-1])
-                if size >= BLOCK_TOKENS:
-                    yield close()
-                    number, before, size, doc_ids, parts = number + 1, before + size, 0, [], []
+        with word_encoder(tokenizer) as encoder:
+            for batch in batches:
+                for key, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                    doc_ids.append(key)
+                    parts.append(np.append(ids, np.uint32(end_id)))
+                    size += len(parts[-1])
+                    if size >= BLOCK_TOKENS:
+                        yield close()
+                        number, before, size, doc_ids, parts = number + 1, before + size, 0, [], []
         if parts:
             yield close()
 
