@@ -10,14 +10,18 @@ and its size is the number of schema requests, not of data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.contract import PARTITION_COLUMN, TYPE_NAMES, contract_rows, load_contract, published_schema, type_name
-from feedline.operators.evolve import Change, apply_changeset, contract_array, evolve_frame, fold_changes
+from feedline.contract import METADATA_COLUMNS, PARTITION_COLUMN, TYPE_NAMES, contract_rows, load_contract, published_schema, type_name
+from feedline.functions import csvtext
+from feedline.operators.evolve import NAME_PATTERN, Change, apply_changeset, contract_array, evolve_frame, fold_changes
 from feedline.session import job_dir
 from feedline.sinks.tables import path_exists, read_published, replace_table
+from feedline.sources import drops
 from feedline.sources.tables import read_table
 
 _CHANGE = ["change_id", "action", "column_name", "spark_type", "after_column"]
@@ -216,3 +220,50 @@ def evolve_published_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``video_duration_minutes``, then rewrite the table."""
     changes = [Change("add", "ad_slot", "StringType"), Change("delete", "video_duration_minutes")]
     return _evolve_published(spark, tables_dir, changes, "evolve_changeset")
+
+
+def propose_new_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns that drops already carry but the contract lacks, each with
+    the narrowest type (LongType, DoubleType, StringType) under which all its
+    values are valid.
+
+    Only files whose header names a contract column and no column twice take
+    part, so a file without a header proposes nothing. Each file sends one row
+    for each such column: how many values are filled, and how many are valid
+    under each type. Adding these up gives the type for all files, whatever
+    their number and order.
+    """
+    contract = load_contract(spark, tables_dir)
+    uploads = drops.read_uploads(spark, tables_dir).select("file_id", "uploaded_at", "content")
+    parsed = drops.parse_uploads(uploads, contract)
+    matched = F.greatest(F.lit(0), *[F.col(f"_at_{name}") for name in contract.names]) > 0
+    known = F.array(*[F.lit(name.lower()) for name in contract.names])
+    extra = F.filter(
+        F.transform("header", lambda h, i: F.struct((i + 1).alias("at"), h.alias("name"))),
+        lambda h: ~F.array_contains(known, csvtext.normalize_name(h["name"])),
+    )
+    found = parsed.where(matched & ~F.col("duplicate_header")).select("uploaded_at", "records", F.explode(extra).alias("column"))
+
+    trimmed = F.regexp_replace("column.name", r"^\s+|\s+\z", "")
+    name = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    values = F.transform(F.slice("records", 2, F.size("records")), lambda r: csvtext.field_at(csvtext.split_fields(r), F.col("column.at")))
+    filled = found.select("uploaded_at", name.alias("column_name"), F.explode(F.array(F.filter(values, lambda v: v != ""))).alias("values"))
+    filled = filled.where(F.col("column_name").rlike(rf"^{NAME_PATTERN}\z") & ~F.col("column_name").isin(*METADATA_COLUMNS))
+
+    def valid(kind: T.DataType) -> Column:
+        return F.sum(F.size(F.filter("values", lambda v: csvtext.typed(v, kind).isNotNull())))
+
+    total = filled.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.size("values")).alias("filled"),
+        F.min("uploaded_at").alias("first_seen"),
+        valid(T.LongType()).alias("longs"),
+        valid(T.DoubleType()).alias("doubles"),
+    )
+    kind = (
+        F.when(F.col("filled") == 0, "StringType")
+        .when(F.col("longs") == F.col("filled"), "LongType")
+        .when(F.col("doubles") == F.col("filled"), "DoubleType")
+        .otherwise("StringType")
+    )
+    return total.select("column_name", kind.alias("spark_type"), "files", "filled", "first_seen")

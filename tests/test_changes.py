@@ -190,3 +190,48 @@ def test_evolved_tables_keep_every_row(spark, case, job, change):
     expected = duckdb.sql(f"SELECT {kept} FROM '{folder}/video_ads.parquet'").fetchall()
     assert_same(rows_of(out), Counter(_norm(r) for r in expected))
     assert date(2024, 3, 1) in {r.partition_date for r in out.select("partition_date").distinct().collect()}
+
+
+def test_proposed_columns_match_a_scan_of_all_values(spark, case):
+    folder, uploads = case
+    found = {}
+    for u in uploads:
+        names = [M.norm(h) for h in u.header]
+        if u.duplicate_header or not set(names) & set(VIDEO_ADS.names):
+            continue
+        for at, name in enumerate(names):
+            if name in VIDEO_ADS.names or not re.fullmatch("[a-z][a-z0-9_]*", name) or name in ("partition_date", "processed_at"):
+                continue
+            files, values = found.setdefault(name, ([], []))
+            files.append(u.uploaded_at.replace(tzinfo=None))
+            values += [f[at] for _, f in u.data if at < len(f) and f[at] != ""]
+    expected = Counter()
+    for name, (files, values) in found.items():
+        kinds = [k for k in ("LongType", "DoubleType") if values and all(CONVERT[k](v) is not None for v in values)]
+        expected[(name, (kinds + ["StringType"])[0], len(files), len(values), min(files))] += 1
+    assert expected
+    assert_same(rows_of(schema.propose_new_columns(spark, folder)), expected)
+
+
+def test_lineage_matches_the_runs(spark, case):
+    folder, uploads = case
+    runs_of, tables = {}, {}
+    requests = duckdb.sql(f"SELECT requested_at, run_id, ver_date, input_bucket, output_bucket FROM '{folder}/job_runs.parquet'").fetchall()
+    for at, run_id, key, bucket, out in sorted(requests):
+        error, upload = M.assess_run(uploads, bucket, key, at)
+        if error is None:
+            runs_of.setdefault(upload.file_id, []).append(run_id)
+            tables[out] = upload.file_id
+    from urllib.parse import unquote_plus
+
+    notified = {}
+    for at, records in duckdb.sql(f"SELECT received_at, records FROM '{folder}/object_events.parquet' WHERE event_source = 'storage'").fetchall():
+        for r in records or []:
+            key = (r["bucket"], unquote_plus(r["object_key"] or ""), r["event_time"])
+            notified[key] = min(at, notified.get(key, at))
+    expected = Counter()
+    for u in uploads:
+        own = runs_of.get(u.file_id, [])
+        at = notified.get((u.bucket, u.object_key, u.uploaded_at))
+        expected[_norm((u.file_id, u.bucket, u.object_key, at, len(own), *((own[0], own[-1]) if own else (None, None)), u.file_id in tables.values()))] += 1
+    assert_same(rows_of(runs.upload_lineage(spark, folder)), expected)
