@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm.groups import connected_components, parts_of, sorted_groups
 from feedline.llm.repeats import maybe_in, row_key
-from feedline.llm.storage import kept_table
+from feedline.llm.storage import free_shuffles, kept_table
 from feedline.llm.words import text_bytes, window_hashes, word_hashes
 
 #: A band holds sizes that grow by this factor at least.
@@ -39,7 +39,7 @@ CHANCE_COST = 10
 #: Documents that are compared in one task; larger candidate groups are split into pairs of blocks.
 BLOCK = 1500
 
-SETS = "doc long, n_shingles long, print1 long, print2 long, keys array<bigint>"
+SETS = "doc long, n_shingles long, print1 long, print2 long"
 LINKED = "doc long, nearest long, n_links long"
 
 
@@ -130,32 +130,23 @@ def index_keys(members: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
-def set_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, a 128-bit print of the set, and its index keys."""
+def set_rows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Each document's set size and a 128-bit print of the set."""
     for batch in parts_of(batches):
         sets = [shingles(text.as_py(), n) for text in batch.column(1)]
-        keys = [index_keys(s, percent).view(np.int64) for s in sets]
         prints = [[int(mixed(s, salt).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets] for salt in (5, 6)]
-        flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()),
-                *(pa.array(p, pa.int64()) for p in prints),
-                pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), flat),
-            ],
-            [c.split()[0] for c in SETS.split(", ")],
-        )
+        columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(p, pa.int64()) for p in prints)]
+        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SETS.split(", ")])
 
 
-def key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def key_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     """One row (key, doc, first) for each index key. Where documents of this
     batch share a key, only the first goes on to meet other batches; the others
     name it as ``first``, under a key of their own."""
     for batch in parts_of(batches):
-        lists = batch.column(1)
-        keys = lists.flatten().to_numpy()
-        docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False))
+        found = [index_keys(shingles(text.as_py(), n), percent).view(np.int64) for text in batch.column(1)]
+        keys = np.concatenate(found)
+        docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k in found])
         order = np.lexsort((docs, keys))
         keys, docs = keys[order], docs[order]
         new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
@@ -166,9 +157,9 @@ def key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def links_in(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets are linked, as a square of booleans. If ``sides`` has both
-    values, only sets of different sides are."""
+def links_in(sets: list[np.ndarray], sides: np.ndarray, apart: bool, percent: int) -> np.ndarray:
+    """Which sets are linked, as a square of booleans; with ``apart``, only
+    sets of different sides are."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, member, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -187,7 +178,7 @@ def links_in(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndar
     linked = np.empty(common.shape, bool)
     for row in range(len(sets)):  # in 64 bits, as the products are exact there
         linked[row] = common[row].astype(np.int64) * (100 + percent) >= percent * (sizes[row] + sizes)
-    if sides.any() and not sides.all():
+    if apart:
         linked &= sides[:, None] != sides[None, :]
     np.fill_diagonal(linked, False)
     return linked
@@ -195,9 +186,9 @@ def links_in(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndar
 
 def linked_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Compare the documents of each candidate group (or pair of its blocks)."""
-    for _, rows in sorted_groups(batches, 3):
+    for (_, *blocks), rows in sorted_groups(batches, 5):
         docs = np.array([r[0] for r in rows])
-        linked = links_in([shingles(r[2], n) for r in rows], np.array([r[1] for r in rows]), percent)
+        linked = links_in([shingles(r[2], n) for r in rows], np.array([r[1] for r in rows]), blocks[:2] != blocks[2:], percent)
         # Spread the smallest document of each linked group to all its members.
         nearest = docs.copy()
         while True:
@@ -212,6 +203,42 @@ def linked_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iter
         )
 
 
+def compared_blocks(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The tasks in which each document of a candidate group is compared:
+    ``node``, the two blocks that meet there, and its ``side``.
+
+    A group of up to ``BLOCK`` documents is one block. In a larger one, only
+    sets of similar size can be linked. So documents are put in bands by size,
+    these are cut into blocks, and blocks meet in their own band and the next.
+    """
+    ratio = max(1.25, 100.01 / percent)  # linked sets are in one band or two neighbouring ones
+    sized = candidates.join(sets.where("n_shingles > 0").select(F.col("doc").alias("node"), "n_shingles").distinct(), "node")
+    band = F.floor(F.log("n_shingles") / float(np.log(ratio))).cast("int")
+    large = candidates.groupBy("component").count().where(F.col("count") > BLOCK).select("component", F.lit(True).alias("large"))
+    banded = sized.join(large, "component", "left").select("component", "node", F.when(F.col("large"), band).otherwise(0).alias("band")).distinct()
+    counts = banded.groupBy("component", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # A group has few bands: their number grows with the logarithm of the longest text.
+    counts = counts.groupBy("component").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
+
+    def meeting(step: int):
+        """The tasks with the blocks of the band ``step`` further on."""
+        own, other = F.struct(F.col("band").alias("band"), F.col("block").alias("block")), F.col("band") + step
+        number = F.try_element_at("blocks", other)
+
+        def task(k):
+            them = F.struct(other.alias("band"), k.alias("block"))
+            return F.struct(F.least(own, them).alias("one"), F.greatest(own, them).alias("two"), (own > them).alias("side"))
+
+        return F.when(number.isNotNull(), F.transform(F.sequence(F.lit(0), F.coalesce(number, F.lit(1)) - 1), task))
+
+    dealt = banded.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.element_at("blocks", F.col("band"))).cast("int"))
+    tasks = F.flatten(F.filter(F.array(*[meeting(step) for step in (-1, 0, 1)]), lambda found: found.isNotNull()))
+    return dealt.select("component", "node", F.explode(tasks).alias("task")).select(
+        "component", "node", F.col("task.one.band").alias("band1"), F.col("task.one.block").alias("block1"),
+        F.col("task.two.band").alias("band2"), F.col("task.two.block").alias("block2"), "task.side",
+    )
+
+
 def similar_groups(
     docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -227,35 +254,30 @@ def similar_groups(
     with several texts.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = kept_table(rows.mapInArrow(lambda batches: set_rows(batches, n, percent), SETS), "sets")
+    sets = kept_table(rows.mapInArrow(lambda batches: set_rows(batches, n), SETS), "sets")
     # Documents with equal sets are represented by the smallest.
     prints = ["print1", "print2"]
     equal = kept_table(
         sets.where("doc IS NOT NULL AND n_shingles > 0").groupBy(prints).agg(F.min("doc").alias("first")), "equal"
     )
-    firsts = sets.join(equal.select(*prints, F.col("first").alias("doc")), ["doc", *prints], "left_semi")
-    found = firsts.select("doc", "keys").mapInArrow(key_rows, "key long, doc long, first long")
+    firsts = equal.select(F.col("first").alias("doc")).distinct()
+    # The filter may let others through, which can only join groups of candidates; they leave below.
+    indexed = rows.where("doc IS NOT NULL").where(maybe_in(firsts)("doc"))
+    found = indexed.mapInArrow(lambda batches: key_rows(batches, n, percent), "key long, doc long, first long")
     # No key has more rows here than there were batches.
     met = found.select("doc", F.coalesce("first", F.min("doc").over(Window.partitionBy("key"))).alias("b"))
-    candidates = kept_table(
-        connected_components(met.where("doc != b").select(F.col("doc").alias("a"), "b")), "candidates"
-    )
+    groups = connected_components(met.where("doc != b").select(F.col("doc").alias("a"), "b"))
+    candidates = kept_table(groups.join(firsts, groups["node"] == firsts["doc"], "left_semi"), "candidates")
+    free_shuffles(rows.sparkSession)  # the index is much larger than what it found
 
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = candidates.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    pairs = dealt.select(
-        "component", "node", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
-    tasks = pairs.select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "node", (F.col("block") > F.col("other")).alias("side"),
-    )
+    tasks = compared_blocks(candidates, sets, percent)
     texts = rows.where(maybe_in(candidates.select("node"))("doc"))
+    block = ["component", "band1", "block1", "band2", "block2"]
     compared = (
         texts.join(tasks, texts["doc"] == tasks["node"])
-        .select("component", "i", "j", "node", "side", "text")
-        .repartition("component", "i", "j")
-        .sortWithinPartitions("component", "i", "j")
+        .select(*block, "node", "side", "text")
+        .repartition(*block)
+        .sortWithinPartitions(*block)
         .mapInArrow(lambda batches: linked_rows(batches, n, percent), LINKED)
     )
     linked = kept_table(compared, "linked")

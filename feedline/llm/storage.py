@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedline.session import job_dir
 
@@ -16,3 +16,9 @@ def kept_table(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now. It does so
+    only after the driver has collected its garbage, which may take long."""
+    spark.sparkContext._jvm.System.gc()

@@ -77,7 +77,7 @@ def test_large_sets_exactly_on_the_threshold_are_linked():
     """Products of such sizes don't fit a 32-bit float."""
     for part in range(19_651, 19_659, 2):
         members = np.arange(10 * part, dtype=np.uint64)
-        assert jaccard.links_in([members[: 9 * part], members], np.zeros(2, bool), 90).tolist() == [[False, True], [True, False]]
+        assert jaccard.links_in([members[: 9 * part], members], np.zeros(2, bool), False, 90).tolist() == [[False, True], [True, False]]
 
 
 def test_one_of_each_group_stays(spark):
