@@ -14,11 +14,11 @@ import pyarrow as pa
 from feedline.llm.words import MULTIPLIER, text_bytes
 
 #: Most words and pieces whose ids a task keeps; one beyond them is encoded each time.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 #: Longer words are never kept.
 KEPT_WORD_BYTES = 64
 #: Slots of the table that finds them: a power of two, well above their number.
-SLOTS = 1 << 20
+SLOTS = 1 << 21
 #: How long an unused encoder is kept.
 IDLE_SECONDS = 3
 #: Bytes of text that are looked up at once.
