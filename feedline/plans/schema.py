@@ -63,10 +63,16 @@ def _explode_contract(df: DataFrame, cols: str, keep: list[str]) -> DataFrame:
     )
 
 
+def accepted_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns (``cols``, an array of name and type) that each acceptable
+    changeset makes from the current contract."""
+    assessed = _assessed(spark, tables_dir).where(F.col("_result.reason").isNull())
+    return assessed.select("changeset_id", F.col("_result.cols").alias("cols"))
+
+
 def evolve_changeset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contract each accepted changeset makes from the current one."""
-    assessed = _assessed(spark, tables_dir).where(F.col("_result.reason").isNull())
-    return _explode_contract(assessed, "_result.cols", ["changeset_id"])
+    return _explode_contract(accepted_contracts(spark, tables_dir), "cols", ["changeset_id"])
 
 
 def changeset_history(spark: SparkSession, tables_dir: str) -> DataFrame:
