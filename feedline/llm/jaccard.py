@@ -38,6 +38,8 @@ BAND = 1.5
 CHANCE_COST = 10
 #: Documents that are compared in one task; larger candidate groups are split into pairs of blocks.
 BLOCK = 1500
+#: Slots for each member of an average set when the overlap is estimated from above.
+SLOTS = 16
 
 SETS = "doc long, n_shingles long, print1 long, print2 long"
 LINKED = "doc long, nearest long, n_links long"
@@ -157,9 +159,58 @@ def key_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterato
         )
 
 
+def smallest_reached(numbers: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest number that each row reaches through links, its own included."""
+    nearest = numbers.copy()
+    while True:
+        spread = np.array([min(own, nearest[others].min(initial=own)) for own, others in zip(nearest, linked)])
+        if (spread == nearest).all():
+            return nearest
+        nearest = spread
+
+
+def possible_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets may be linked, as a square of booleans. None that are linked
+    is missing: members are counted in a few slots, and the product of two sets'
+    counts is at least the number of members that they share."""
+    sizes = np.array([len(s) for s in sets])
+    slots = SLOTS * (int(sizes.mean()) + 1)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    slot = (np.concatenate(sets) % np.uint64(slots)).astype(np.int64)
+    order = np.argsort(slot, kind="stable")
+    owner, slot = owner[order], slot[order]
+    most = np.zeros((len(sets), len(sets)), np.float32)
+    width = 2048
+    for low in range(0, slots, width):
+        a, b = np.searchsorted(slot, [low, low + width])
+        part = np.bincount(owner[a:b] * width + slot[a:b] - low, minlength=len(sets) * width)
+        part = part.reshape(len(sets), width).astype(np.float32)
+        most += part @ part.T
+    # One more than the sum, and a little, covers its rounding.
+    return (most * 1.001 + 1) * (100 + percent) >= percent * (sizes[:, None] + sizes)
+
+
 def links_in(sets: list[np.ndarray], sides: np.ndarray, apart: bool, percent: int) -> np.ndarray:
     """Which sets are linked, as a square of booleans; with ``apart``, only
-    sets of different sides are."""
+    sets of different sides are.
+
+    Sets that may be linked, directly or through others, are compared exactly.
+    They have most members in common, so few members take part at a time.
+    """
+    possible = possible_links(sets, percent)
+    if apart:
+        possible &= sides[:, None] != sides[None, :]
+    groups = smallest_reached(np.arange(len(sets)), possible)
+    linked = np.zeros(possible.shape, bool)
+    order = np.argsort(groups, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
+        if len(own) > 1:
+            linked[np.ix_(own, own)] = exact_links([sets[i] for i in own], sides[own], apart, percent)
+    return linked
+
+
+def exact_links(sets: list[np.ndarray], sides: np.ndarray, apart: bool, percent: int) -> np.ndarray:
+    """:func:`links_in` by counting the common members of all pairs."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, member, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -189,13 +240,7 @@ def linked_rows(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iter
     for (_, *blocks), rows in sorted_groups(batches, 5):
         docs = np.array([r[0] for r in rows])
         linked = links_in([shingles(r[2], n) for r in rows], np.array([r[1] for r in rows]), blocks[:2] != blocks[2:], percent)
-        # Spread the smallest document of each linked group to all its members.
-        nearest = docs.copy()
-        while True:
-            spread = np.array([min(own, nearest[others].min(initial=own)) for own, others in zip(nearest, linked)])
-            if (spread == nearest).all():
-                break
-            nearest = spread
+        nearest = smallest_reached(docs, linked)
         found = linked.any(axis=1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(docs[found]), pa.array(nearest[found]), pa.array(linked.sum(axis=1)[found])],

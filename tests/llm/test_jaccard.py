@@ -105,3 +105,21 @@ def test_components_of_chains_and_stars(spark):
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     expected = {i: 0 for i in range(61)} | {k: 100 for k in range(100, 140)} | {200: 200, 201: 200}
     assert found == expected
+
+
+def test_the_estimate_from_above_loses_no_link():
+    """Made-up sets: near copies of a few sets, a passage that most share, and one very large set."""
+    rng = np.random.default_rng(4)
+    shared = rng.integers(0, 2**63, 60).astype(np.uint64)
+    sets = [np.unique(rng.integers(0, 2**63, 40000).astype(np.uint64))]
+    for _ in range(12):
+        base = rng.integers(0, 2**63, rng.integers(1, 200)).astype(np.uint64)
+        for lost in (0, 0.02, 0.05, 0.1, 0.2):
+            kept = base[rng.random(len(base)) >= lost]
+            sets.append(np.unique(np.concatenate([kept, shared]) if rng.random() < 0.7 else np.append(kept, base[:1])))
+    sides = rng.random(len(sets)) < 0.5
+    for percent in (80, 90):
+        for apart in (False, True):
+            expected = jaccard.exact_links(sets, sides, apart, percent)
+            assert expected.any() and not expected.all()
+            assert (jaccard.links_in(sets, sides, apart, percent) == expected).all()
