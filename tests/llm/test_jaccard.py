@@ -123,3 +123,35 @@ def test_the_estimate_from_above_loses_no_link():
             expected = jaccard.exact_links(sets, sides, apart, percent)
             assert expected.any() and not expected.all()
             assert (jaccard.links_in(sets, sides, apart, percent) == expected).all()
+
+
+def test_sketches_keep_linked_sets_together():
+    """Made-up sets: near copies of a few sets, and sets that only have half of their members in common."""
+    rng = np.random.default_rng(8)
+    for percent in (80, 90):
+        sets = []
+        for size in (1, 9, 10, 200, 230, 20_000):
+            base = rng.integers(0, 2**63, size).astype(np.uint64)
+            for lost in (0, 0.04, 0.08, 0.12, 0.3):
+                sets.append(np.unique(np.append(base[rng.random(size) >= lost], base[:1])))
+        sizes = np.array([len(s) for s in sets])
+        first = jaccard.maybe_linked_groups(sizes, [jaccard.sketch(s) for s in sets], percent)
+        linked = jaccard.exact_links(sets, np.zeros(len(sets), bool), False, percent)
+        assert linked.any()
+        assert (first[:, None] == first[None, :])[linked].all()
+    common = rng.integers(0, 2**63, 150).astype(np.uint64)
+    halves = [np.append(common, rng.integers(0, 2**63, 150).astype(np.uint64)) for _ in range(50)]
+    assert jaccard.maybe_linked_groups(np.full(50, 300), [jaccard.sketch(s) for s in halves], 80).tolist() == list(range(50))
+
+
+def test_texts_with_a_common_passage_are_no_candidates(spark):
+    """Each text shares two thirds of its words with all others, so many index keys agree, but none are similar enough."""
+    rng = random.Random(3)
+    passage = prose(rng, 200, 3000)
+    texts = [f"{passage} {prose(rng, 100, 3000)}" for _ in range(40)]
+    texts += [f"{texts[0]} more"]
+    rows = table(spark, texts).selectExpr("doc_id AS doc", "text")
+    sets = rows.mapInArrow(lambda batches: jaccard.set_rows(batches, 5), jaccard.SETS)
+    found = rows.mapInArrow(lambda batches: jaccard.key_rows(batches, 5, 80), "key long, doc long")
+    assert found.groupBy("key").count().where("count > 2").count() > 0
+    assert {tuple(sorted(r)) for r in jaccard.candidate_ties(found, sets, 80).collect()} == {(0, 40)}
