@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from feedline.llm import encoding, tokenstore
+from feedline.llm import encoding, packing, tokenstore
 from feedline.llm.encoding import tokenizer_file, word_encoder
 from feedline.llm.packing import cut_documents, pack_pieces
 from tests.llm.corpus import ODD, shared_texts, table
@@ -116,3 +116,18 @@ def test_sequences_have_no_gaps_and_few_are_needed(spark):
     total = sum(r.length for r in rows)
     assert len(by_sequence) <= 1.01 * total / 256 + 2
     assert pack_pieces(pieces.limit(0), 256).count() == 0
+
+
+def test_the_search_goes_on_while_it_finds_better_solutions():
+    """Three of these lengths seldom fit one bin, so best fit is far from the least number of bins."""
+    rng = np.random.default_rng(5)
+    lengths = rng.integers(110, 170, 400).tolist()
+    population = [packing.first_solution(lengths, 409, rng) for _ in range(packing.POPULATION)]
+    start = max(packing.fitness(b, 409) for b in population)
+    best = packing.evolve(population, lengths, 409, rng)[0]
+    assert sorted(i for _, items in best for i in items) == list(range(400))
+    assert all(filled == sum(lengths[i] for i in items) <= 409 for filled, items in best)
+    assert packing.fitness(best, 409) > start
+    # Nothing is tried once all bins but the last are full.
+    full = [(400, [2 * k, 2 * k + 1]) for k in range(5)]
+    assert packing.evolve([full, full], [200] * 10, 400, rng) == [full, full]
