@@ -20,6 +20,8 @@ from feedline.operators.ranking import top_k, top_k_per_group
 from feedline.sources.tables import read_table
 
 VIDEO = ["video_title", "channel_name"]
+#: Rows that one task compares with each other.
+PART_ROWS = 1_200_000
 
 
 def _published(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +37,15 @@ def category_key(category: Column) -> Column:
     return F.lower(F.regexp_replace(category, r"^\s+|\s+$", ""))
 
 
+def _equal_rows_together(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one partition of about ``PART_ROWS`` rows.
+
+    Grouping by whole rows hardly shrinks them, so a task that groups what it
+    reads holds all of it in memory, however much that is.
+    """
+    return df.repartition(df.count() // PART_ROWS + 1, *df.columns)
+
+
 def _view_order() -> list[Column]:
     return [
         F.col("views").desc_nulls_last(),
@@ -305,7 +316,7 @@ def approx_top_channels(spark: SparkSession, tables_dir: str, min_share: float =
 def dedupe_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published rows with exact repeats removed (null equals null, NaN
     equals NaN, text compared exactly)."""
-    return _published(spark, tables_dir).distinct()
+    return _equal_rows_together(_published(spark, tables_dir)).distinct()
 
 
 def repeated_rows_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,3 +159,17 @@ def test_quarantine_table_of_a_clean_feed_is_empty(spark, scratch):
     spark.read.parquet(f"{data('odd')}/contract_fields.parquet").write.parquet(f"{tables}/contract_fields.parquet")
     out = exports.quarantine_bad_rows(spark, tables)
     assert out.columns == ["file_id", "record_no", "reason", "raw"] and out.count() == 0
+
+
+def test_equal_rows_meet_in_bounded_parts(spark, scratch, monkeypatch):
+    # Rows made up for the test: each stands twice, once with the other zero.
+    rows = [(f"title {k}" if k % 7 else None, k, zero, date(2024, 3, 1), "x") for k in range(60) for zero in (0.0, -0.0)]
+    rows += [("nan", None, float("nan"), date(2024, 3, 2), "x")] * 3
+    columns = "video_title string, views bigint, video_duration_minutes double, partition_date date, processed_at string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/video_ads.parquet")
+    monkeypatch.setattr(published, "PART_ROWS", 10)
+    once = published.dedupe_published(spark, scratch)
+    assert once.count() == 61
+    assert once.rdd.getNumPartitions() > 120 // 10
+    counts = published.repeated_rows_by_date(spark, scratch)
+    assert rows_of(counts) == Counter([(date(2024, 3, 1), 120, 60, 60), (date(2024, 3, 2), 3, 1, 2)])
