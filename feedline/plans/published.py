@@ -322,7 +322,7 @@ def dedupe_published(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_rows_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date: all rows, distinct rows and the repeats between them."""
     df = _published(spark, tables_dir)
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = _equal_rows_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     counts = copies.groupBy(PARTITION_COLUMN).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return counts.select(
         PARTITION_COLUMN, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated")

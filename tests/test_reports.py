@@ -172,4 +172,5 @@ def test_equal_rows_meet_in_bounded_parts(spark, scratch, monkeypatch):
     assert once.count() == 61
     assert once.rdd.getNumPartitions() > 120 // 10
     counts = published.repeated_rows_by_date(spark, scratch)
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().sparkPlan().toString()
     assert rows_of(counts) == Counter([(date(2024, 3, 1), 120, 60, 60), (date(2024, 3, 2), 3, 1, 2)])
