@@ -64,7 +64,8 @@ def daily_rankings(tops: DataFrame) -> DataFrame:
     spans = held.join(days, "bucket").select(
         "file_id", F.explode(F.filter("days", lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until"))))).alias("as_of")
     )
-    rows = tops.join(spans, "file_id")
+    # A version's rows count on many days. Each day is sorted on its own, not all that a task has joined.
+    rows = tops.join(spans, "file_id").repartition("bucket", "as_of")
     return top_k_per_group(rows, ["bucket", "as_of"], _order(), TOP).select(
         "bucket", "as_of", "rank", "video_title", "views", "channel_name", PARTITION_COLUMN
     )

@@ -74,3 +74,11 @@ def test_rankings_of_every_day(spark, scratch, folder):
 
     staged_twice(spark, spark.read.parquet(f"{folder}/feed_files.parquet"), ["uploaded_at", "file_id"], f"{scratch}/landing", start)
     assert_same(rows_of(R.read_rankings(spark, f"{scratch}/out")), expected)
+
+
+def test_rankings_sort_one_day_at_a_time(spark):
+    ranked = R.daily_rankings(spark.createDataFrame([], R.KEPT))
+    plan = ranked._jdf.queryExecution().sparkPlan().toString()
+    below = plan[plan.index("REPARTITION_BY_COL") :]
+    assert "WindowGroupLimit" in plan and "[bucket" in plan
+    assert "[views" not in below
