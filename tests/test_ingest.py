@@ -304,3 +304,15 @@ def test_replayed_runs_write_every_version(spark):
         assert r.version == last.get(r.output_bucket, (0,))[0] + 1
         last[r.output_bucket] = (r.version, r.run_id, r.record_count)
     assert {r.output_bucket: (r.run_id, r["count"]) for r in final} == {k: v[1:] for k, v in last.items()}
+
+
+def test_versions_are_marked_at_the_same_time(spark, scratch, monkeypatch):
+    import threading
+
+    from feedline.sinks import tables
+
+    # Each marker waits for another one, which never comes if they are made in turn.
+    together = threading.Barrier(2)
+    monkeypatch.setattr(tables, "_touch", lambda spark, path: together.wait(20))
+    written = tables.replace_tables(spark.range(4).selectExpr("id", "concat('t', id) AS name"), f"{scratch}/out", "name")
+    assert len(written) == 4
