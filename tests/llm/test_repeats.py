@@ -11,8 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from feedline.llm import suffixes
 from feedline.llm.passages import remove_repeated_passages
+from feedline.llm.repeats import row_key, texts_with
+from feedline.llm.storage import kept_table
 from feedline.llm.suffixes import remove_repeated_bytes
 from feedline.llm.words import window_hashes
 from tests.llm.corpus import prose, shared_texts, table
@@ -83,6 +87,27 @@ def test_rows_that_repeat_an_id(spark):
     assert all(r.n_removed > 500 for r in remove_repeated_bytes(docs).collect())
 
 
+def most_python_steps(plan, above: int = 0) -> int:
+    """The most Python steps that one stage of a physical plan has in a row."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return most_python_steps(plan.initialPlan())
+    own = 0 if "Exchange" in name else above + ("Python" in name or "Arrow" in name or "Pandas" in name)
+    below = plan.children()
+    return max([own] + [most_python_steps(below.apply(k), own) for k in range(below.size())])
+
+
+def test_a_core_needs_one_python_process(spark):
+    """Also when few texts have findings, and when the result is filtered."""
+    docs = table(spark, shared_texts())
+    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
+    found = kept_table(keyed.limit(3).select(F.col("_row").alias("row"), F.array(F.lit(0)).alias("places")), "few")
+    joined = texts_with(found, keyed.select("_row", "text")).select("_row", "text")
+    cut = remove_repeated_bytes(docs).where(F.length("text") > 3)
+    for result in (joined.mapInArrow(lambda batches: batches, joined.schema), cut, remove_repeated_passages(docs).where("n_words > 3")):
+        assert most_python_steps(result._jdf.queryExecution().executedPlan()) == 1
+
+
 def test_a_common_string_in_different_texts_makes_no_large_group():
     """Whether the string is shorter than a window or longer, and whatever stands around it."""
     rng = random.Random(5)
