@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import benchmark, jaccard, packing, repetition, suffixes
+from feedline.llm import benchmark, jaccard, packing, passages, repetition, suffixes
 from feedline.llm.encoding import tokenizer_file
 from feedline.llm.queries import VOCABULARY
+from feedline.llm.storage import free_shuffles, kept_table
 from feedline.session import job_dir
 from feedline.sources.tables import read_table
 
@@ -32,9 +33,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut byte strings that still stand in several places, and drop documents
-    of which no word is left."""
-    left = suffixes.remove_repeated_bytes(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Cut byte strings that still stand in several places, then passages of
+    words that do though they are shorter, and drop documents of which no word
+    is left."""
+    cut = kept_table(suffixes.remove_repeated_bytes(docs).select(docs.columns), "strings")
+    free_shuffles(spark)
+    left = passages.remove_repeated_passages(cut).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

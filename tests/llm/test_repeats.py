@@ -13,6 +13,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedline.llm import suffixes
 from feedline.llm.passages import remove_repeated_passages
 from feedline.llm.repeats import row_key, texts_with
@@ -126,3 +127,15 @@ def test_stretches_hold_every_window_once():
         cores, _, starts, counts = suffixes.stretches(text, suffixes.anchor_runs(text, 400)[1], 400)
         assert suffixes.ranges(starts, counts).tolist() == list(range(len(text) - 399))
         assert len(cores) == len(counts) and counts.max() <= suffixes.STRETCH
+
+
+def test_the_corpus_keeps_no_short_passage_that_repeats(spark):
+    """Strings of 400 bytes go, and so do passages of many short words."""
+    own = [" ".join(f"{k}{c}" for k in range(60)) for c in "abcd"]
+    short, long = " ".join(f"s{k}" for k in range(50)), "x".join(f"{k:05d}" for k in range(100))
+    texts = [f"{own[0]} {short} end", f"{own[1]} {short}", f"{own[2]} {long}", f"{own[3]} {long} end", short]
+    assert len(short) < 400 < len(long)
+    left = corpus_pipeline.repeated_strings(spark, table(spark, texts).withColumn("n_chars", F.lit(0)), "")
+    assert {r.doc_id: r.text.split() for r in left.collect()} == {
+        k: own[k].split() + ["end"] * (k in (0, 3)) for k in range(4)
+    }
