@@ -316,3 +316,21 @@ def test_versions_are_marked_at_the_same_time(spark, scratch, monkeypatch):
     monkeypatch.setattr(tables, "_touch", lambda spark, path: together.wait(20))
     written = tables.replace_tables(spark.range(4).selectExpr("id", "concat('t', id) AS name"), f"{scratch}/out", "name")
     assert len(written) == 4
+
+
+def test_replayed_runs_share_files(spark, scratch, monkeypatch):
+    """Folders don't grow with the number of runs: there is one for all
+    versions of the tables, or one for each contract in force."""
+    import glob
+    import os
+
+    from feedline.plans import runs
+    from feedline.plans.schema import contract_versions
+
+    folder = data("sf0.01")
+    monkeypatch.setattr(runs, "job_dir", lambda spark, name: f"{scratch}/{name}")
+    successes, _ = runs.publish_runs(spark, folder)
+    runs.replay_with_schema_changes(spark, folder)
+    for name, most in (("runs", 1), ("schema_runs", len(contract_versions(spark, folder)))):
+        files = glob.glob(f"{scratch}/{name}/tables/**/*.parquet", recursive=True)
+        assert 0 < len({os.path.dirname(f) for f in files}) <= most < successes.count()
